@@ -88,10 +88,11 @@ def select_new(staging: DataFrame, registry: DataFrame, as_of) -> tuple[DataFram
 
 
 def classify(new_rows: DataFrame, model: TermModel, lexicon: DataFrame | None,
-             abbreviations: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """(processed rows, classified rows) for a batch of new notes."""
+             abbreviations: DataFrame | None, preset=None) -> tuple[DataFrame, DataFrame]:
+    """(processed rows, classified rows) for a batch of new notes.  The
+    sentence keywords are the model's own unless ``preset`` overrides them."""
     cleaned = clean_for_scoring(new_rows, text_col="text", lexicon=lexicon,
-                                abbreviations=abbreviations, preset=model.keywords)
+                                abbreviations=abbreviations, preset=preset or model.keywords)
     processed = cleaned.select("pt_id", "doc_id", "doc_date", "revision_date",
                                F.col("clean_text").alias("text"), "clean_status")
     classified = model.score_clean_text(processed, clean_col="text")
@@ -157,11 +158,11 @@ def run_select(staging: DataFrame, registry: DataFrame, as_of,
 
 
 def run_classify(new_rows: DataFrame, n_new: int, model: TermModel, lexicon, abbreviations,
-                 as_of, paths: RunPaths) -> tuple[DataFrame, dict]:
+                 as_of, paths: RunPaths, preset=None) -> tuple[DataFrame, dict]:
     """Clean and score the day's new rows, writing processed and classified
     batches.  An empty input raises ``EmptyStageError`` before anything is
     written for the classified stage."""
-    processed, classified = classify(new_rows, model, lexicon, abbreviations)
+    processed, classified = classify(new_rows, model, lexicon, abbreviations, preset)
     processed = processed.persist(StorageLevel.MEMORY_AND_DISK)
     n_processed = bt.write_batch(processed, paths.processed, as_of)
     bt.warn_if_empty("processed", n_processed, as_of)
@@ -208,7 +209,7 @@ def new_note_key_sentences(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
 
 
 def _daily(spark: SparkSession, data_dir: str, as_of, model: TermModel, job: str,
-           out_dir: str | None) -> tuple[DataFrame | None, list, Exception | None]:
+           out_dir: str | None, preset=None) -> tuple[DataFrame | None, list, Exception | None]:
     raw, registry = _inputs(spark, data_dir)
     lexicon, abbreviations = _dictionaries(spark, data_dir)
     paths = run_paths(spark, job, data_dir, out_dir)
@@ -216,7 +217,8 @@ def _daily(spark: SparkSession, data_dir: str, as_of, model: TermModel, job: str
     new, counts = run_select(staging, registry, as_of, paths)
     stage_rows = [("ingest", n_ingest), ("revision", counts["revision"]), ("new", counts["new"])]
     try:
-        classified, more = run_classify(new, counts["new"], model, lexicon, abbreviations, as_of, paths)
+        classified, more = run_classify(new, counts["new"], model, lexicon, abbreviations, as_of, paths,
+                                        preset)
     except bt.EmptyStageError as err:
         stage_rows += [("processed", 0), ("classified", 0)]
         bt.record_stage_counts(spark, stage_rows, paths.counts, as_of)
@@ -228,11 +230,11 @@ def _daily(spark: SparkSession, data_dir: str, as_of, model: TermModel, job: str
 
 def classify_daily(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                    model_version: int = DEFAULT_MODEL_VERSION, out_dir: str | None = None,
-                   model: TermModel | None = None) -> DataFrame:
+                   model: TermModel | None = None, preset=None) -> DataFrame:
     """The day's review table: new notes, cleaned and scored by the deployed
-    model.  An empty day raises ``EmptyStageError``."""
+    model (or ``model``).  An empty day raises ``EmptyStageError``."""
     model = model or deployed_model(tb.model_terms(spark, data_dir), model_version)
-    classified, _, err = _daily(spark, data_dir, as_of, model, "classify_daily", out_dir)
+    classified, _, err = _daily(spark, data_dir, as_of, model, "classify_daily", out_dir, preset)
     if err is not None:
         raise err
     return classified
