@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import sql as sq
 from ..operators import selection as sel
@@ -88,15 +89,17 @@ def select_new(staging: DataFrame, registry: DataFrame, as_of) -> tuple[DataFram
 
 
 def classify(new_rows: DataFrame, model: TermModel, lexicon: DataFrame | None,
-             abbreviations: DataFrame | None, preset=None) -> tuple[DataFrame, DataFrame]:
+             abbreviations: DataFrame | None, preset=None, extra_cols=()) -> tuple[DataFrame, DataFrame]:
     """(processed rows, classified rows) for a batch of new notes.  The
-    sentence keywords are the model's own unless ``preset`` overrides them."""
+    sentence keywords are the model's own unless ``preset`` overrides them;
+    ``extra_cols`` (such as batch_date) pass through."""
+    extra = list(extra_cols)
     cleaned = clean_for_scoring(new_rows, text_col="text", lexicon=lexicon,
                                 abbreviations=abbreviations, preset=preset or model.keywords)
-    processed = cleaned.select("pt_id", "doc_id", "doc_date", "revision_date",
+    processed = cleaned.select(*extra, "pt_id", "doc_id", "doc_date", "revision_date",
                                F.col("clean_text").alias("text"), "clean_status")
     classified = model.score_clean_text(processed, clean_col="text")
-    return processed, classified.select(*CLASSIFIED_COLUMNS)
+    return processed, classified.select(*extra, *CLASSIFIED_COLUMNS)
 
 
 # -- range plans (one plan for many days) -------------------------------------
@@ -274,6 +277,163 @@ def check_non_empty(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     return checked
 
 
+
+# -- storage contracts -------------------------------------------------------
+
+EMPTY_DAY = "2024-03-01"
+
+
+def write_daily_batch(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, empty_day=EMPTY_DAY,
+                      out_dir: str | None = None) -> DataFrame:
+    """Write the day's new notes as its batch, write the day again (a rerun
+    replaces it), write an empty day, and read the whole batch root back."""
+    raw, registry = _inputs(spark, data_dir)
+    paths = run_paths(spark, "write_daily_batch", data_dir, out_dir)
+    _, new = select_new(ingest(raw, as_of), registry, as_of)
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
+    bt.write_batch(new, paths.filtered, as_of)
+    bt.write_batch(new, paths.filtered, as_of)
+    bt.write_batch(new.limit(0), paths.filtered, empty_day)
+    back = bt.read_batches(spark, paths.filtered)
+    return back.select("batch_date", *STAGING_COLUMNS)
+
+
+def csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All staging rows written as headed CSV and read back with the staging
+    schema ('' comes back as NULL; everything else unchanged)."""
+    prepare_session(spark)
+    path = (out_dir or job_dir(spark, "csv_round_trip", data_dir)) + "/staging_csv"
+    tb.staged_notes(spark, data_dir).write.mode("overwrite").options(**bt.CSV_OPTIONS).csv(path)
+    return bt.read_csv(spark, path, tb.STAGING_SCHEMA)
+
+
+def overwrite_staging(spark: SparkSession, data_dir: str, first_as_of=DEFAULT_AS_OF,
+                      second_as_of=EMPTY_DAY, out_dir: str | None = None) -> DataFrame:
+    """Ingest two days in turn into one staging table; only the second remains."""
+    raw, _ = _inputs(spark, data_dir)
+    paths = run_paths(spark, "overwrite_staging", data_dir, out_dir)
+    run_ingest(spark, raw, first_as_of, paths)
+    staging, _ = run_ingest(spark, raw, second_as_of, paths)
+    return staging
+
+
+# -- many days ----------------------------------------------------------------
+
+FIRST_AS_OF = "2023-10-03"
+LAST_AS_OF = "2024-02-01"
+STAGES = ("raw", "ingest", "revision", "new")
+
+
+def stage_volumes(spark: SparkSession, raw: DataFrame, registry: DataFrame, first_as_of,
+                  last_as_of) -> DataFrame:
+    """``(as_of, stage, n_rows, status)`` for every day and stage, zeros
+    included, from one pass over the raw rows of the range."""
+    staged = tb.project_documents(raw)
+    first, last = sel.as_date(first_as_of), sel.as_date(last_as_of)
+    start = sel._day_start(staged, "doc_date", first - dt.timedelta(days=1))
+    end = sel._day_start(staged, "doc_date", last)
+    in_range = (staged.filter((F.col("doc_date") >= start) & (F.col("doc_date") < end))
+                .withColumn("as_of", F.date_add(F.to_date("doc_date"), 1)))
+    flagged = (in_range.withColumn("_ingest", sel.keyword_match(F.col("text"), sel.INGEST_SUBSTRINGS,
+                                                                sel.INGEST_WORDS))
+               .withColumn("_revision", F.col("_ingest") & (F.col("revision_date") >= F.date_sub(
+                   F.col("as_of"), REVISION_WINDOW_DAYS).cast("timestamp"))))
+    known = sel.exclude_known(flagged.filter(F.col("_revision")), registry) \
+        .groupBy("as_of").agg(F.count(F.lit(1)).alias("new"))
+    counts = flagged.groupBy("as_of").agg(F.count(F.lit(1)).alias("raw"),
+                                          F.count_if("_ingest").alias("ingest"),
+                                          F.count_if(F.coalesce("_revision", F.lit(False))).alias("revision"))
+    days = calendar(spark, first, last).join(counts, "as_of", "left").join(known, "as_of", "left")
+    stacked = days.select("as_of", F.inline(F.array(*[
+        F.struct(F.lit(s).alias("stage"), F.coalesce(F.col(s), F.lit(0)).cast("long").alias("n_rows"))
+        for s in STAGES])))
+    return stacked.withColumn("status", F.when(F.col("n_rows") > 0, "ok").otherwise("warning"))
+
+
+def daily_stage_volumes(spark: SparkSession, data_dir: str, first_as_of=FIRST_AS_OF,
+                        last_as_of=LAST_AS_OF) -> DataFrame:
+    """Row counts after each daily stage for every day of the range."""
+    raw, registry = _inputs(spark, data_dir)
+    return stage_volumes(spark, raw, registry, first_as_of, last_as_of)
+
+
+def _write_days(df: DataFrame, root: str) -> None:
+    """Write rows partitioned by batch_date, replacing exactly the days present."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .options(**bt.CSV_OPTIONS).partitionBy("batch_date").csv(root))
+
+
+def _day_chunks(first: dt.date, last: dt.date, chunk_days: int):
+    day = first
+    while day <= last:
+        end = min(last, day + dt.timedelta(days=chunk_days - 1))
+        yield day, end
+        day = end + dt.timedelta(days=1)
+
+
+def _completed_chunks(spark: SparkSession, counts_root: str) -> set:
+    if not bt.path_exists(spark, counts_root):
+        return set()
+    done = spark.read.parquet(counts_root).select("chunk_first").distinct().collect()
+    return {r[0] for r in done}
+
+
+def backfill(spark: SparkSession, raw: DataFrame, registry: DataFrame, model: TermModel, lexicon,
+             abbreviations, first_as_of, last_as_of, paths: RunPaths, chunk_days: int = 7) -> DataFrame:
+    """Rebuild the daily batches of a range, a chunk of days per plan.
+
+    A chunk writes its filtered, processed and classified days (replacing
+    those days), then its per-day stage counts, which mark it complete; a
+    restart skips complete chunks and redoes the rest.  Returns the review
+    rows of the whole range read back from the classified batches."""
+    first, last = sel.as_date(first_as_of), sel.as_date(last_as_of)
+    done = _completed_chunks(spark, paths.counts)
+    for c_first, c_last in _day_chunks(first, last, chunk_days):
+        if c_first in done:
+            continue
+        staged = ingest_range(raw, c_first, c_last)
+        new = sel.exclude_known(revised_recently_range(staged), registry).persist(StorageLevel.MEMORY_AND_DISK)
+        dated = new.withColumnRenamed("as_of", "batch_date")
+        processed, classified = classify(dated, model, lexicon, abbreviations, extra_cols=("batch_date",))
+        _write_days(dated.select(*STAGING_COLUMNS, "batch_date"), paths.filtered)
+        processed = processed.persist(StorageLevel.MEMORY_AND_DISK)
+        _write_days(processed, paths.processed)
+        _write_days(classified, paths.classified)
+        volumes = stage_volumes(spark, raw, registry, c_first, c_last)
+        per_day = processed.groupBy(F.col("batch_date").alias("as_of")).agg(F.count(F.lit(1)).alias("n"))
+        later = calendar(spark, c_first, c_last).join(per_day, "as_of", "left").select(
+            "as_of", F.inline(F.array(*[F.struct(F.lit(s).alias("stage"),
+                                                 F.coalesce("n", F.lit(0)).cast("long").alias("n_rows"))
+                                        for s in ("processed", "classified")])))
+        later = later.withColumn("status", F.when(F.col("n_rows") > 0, "ok")
+                                 .when(F.col("stage") == "classified", "error").otherwise("warning"))
+        (volumes.unionByName(later).withColumn("chunk_first", _date_lit(c_first))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("chunk_first").parquet(paths.counts))
+        new.unpersist()
+        processed.unpersist()
+    schema = T.StructType(list(tb.STAGING_SCHEMA.fields) + [
+        T.StructField("clean_status", T.StringType()), T.StructField("margin", T.DoubleType()),
+        T.StructField("predicted_label", T.IntegerType()), T.StructField("batch_date", T.DateType())])
+    back = spark.read.options(**bt.CSV_READ_OPTIONS).schema(schema).csv(paths.classified)
+    back = back.filter((F.col("batch_date") >= _date_lit(first)) & (F.col("batch_date") <= _date_lit(last)))
+    # A cleaned text is '' exactly when no key sentence was found; CSV reads '' back as NULL.
+    text = F.when(F.col("clean_status") == "no_key_sentence", F.coalesce("text", F.lit(""))).otherwise(F.col("text"))
+    return back.withColumn("text", text).select("batch_date", *CLASSIFIED_COLUMNS)
+
+
+def backfill_daily_reviews(spark: SparkSession, data_dir: str, first_as_of=FIRST_AS_OF,
+                           last_as_of=LAST_AS_OF, model_version: int = DEFAULT_MODEL_VERSION,
+                           out_dir: str | None = None, chunk_days: int = 7) -> DataFrame:
+    """The review rows of every day of a range, resumable after a stop."""
+    raw, registry = _inputs(spark, data_dir)
+    lexicon, abbreviations = _dictionaries(spark, data_dir)
+    model = deployed_model(tb.model_terms(spark, data_dir), model_version)
+    paths = run_paths(spark, "backfill_daily_reviews", data_dir, out_dir)
+    return backfill(spark, raw, registry, model, lexicon, abbreviations, first_as_of, last_as_of, paths,
+                    chunk_days)
+
+
 # -- the same results in DuckDB SQL, as an independent statement for tests ----
 
 DAILY_INGEST_SQL = (f"SELECT {sq.STAGING_SELECT} FROM clinical_notes "

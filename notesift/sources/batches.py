@@ -13,7 +13,8 @@ import datetime as dt
 import logging
 import warnings
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,11 +51,16 @@ def _iso(value) -> str:
 
 
 def write_counted(df: DataFrame, writer, name: str) -> int:
-    """Run ``writer(observed_df)`` and return the rows it wrote, counted in the
-    same pass as the write."""
-    obs = Observation(name)
-    writer(df.observe(obs, F.count(F.lit(1)).alias("n_rows")))
-    return int(obs.get.get("n_rows", 0))
+    """Run ``writer(df)`` and return the number of rows written.
+
+    The rows are persisted and counted first, so the write reads the cached
+    rows and the plan runs once.  (``DataFrame.observe`` would count during
+    the write, but it leaves the session holding an observation manager that
+    MLlib models capture and cannot serialise.)"""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.count()
+    writer(cached)
+    return int(n)
 
 
 def overwrite_staging(df: DataFrame, target: str, fmt: str = "parquet") -> int:
@@ -127,7 +133,7 @@ def batch_days(spark: SparkSession, root: str) -> DataFrame:
                .load(root)
                .select("path"))
     day = F.regexp_extract("path", r"/batch_date=(\d{4}-\d{2}-\d{2})/", 1)
-    return (listing.select(F.try_to_date(day, F.lit("yyyy-MM-dd")).alias("batch_date"))
+    return (listing.select(F.try_to_date(day, "yyyy-MM-dd").alias("batch_date"))
             .filter(F.col("batch_date").isNotNull()).distinct())
 
 
@@ -161,3 +167,10 @@ def record_stage_counts(spark: SparkSession, counts: list[tuple[str, int]], root
     df = spark.createDataFrame(rows, STAGE_COUNT_SCHEMA)
     df.coalesce(1).write.mode("overwrite").parquet(day_path(root, as_of))
     return df
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
