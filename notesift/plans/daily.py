@@ -446,3 +446,25 @@ SELECT_NEW_NOTES_SQL = (f"SELECT * FROM ({DAILY_INGEST_SQL}) s "
 
 NEW_NOTE_KEY_SENTENCES_SQL = (f"SELECT *, {sq.clean_text('text', TRAINING_KEYWORDS)} AS parsed_text "
                               f"FROM ({SELECT_NEW_NOTES_SQL}) n")
+
+DAILY_STAGE_VOLUMES_SQL = f"""
+WITH days AS (SELECT CAST(d AS DATE) AS as_of FROM range(DATE '{FIRST_AS_OF}', DATE '{LAST_AS_OF}' + INTERVAL 1 DAY,
+                                                         INTERVAL 1 DAY) t(d)),
+raw AS (SELECT {sq.STAGING_SELECT}, CAST({sq.utc_date('doc_created_ts')} + INTERVAL 1 DAY AS DATE) AS as_of
+        FROM clinical_notes WHERE doc_created_ts IS NOT NULL),
+flags AS (SELECT *, {sq.ingest_match('text')} AS is_ingest,
+          {sq.ingest_match('text')} AND {sq.utc_date('revision_date')} >= as_of - INTERVAL 7 DAY AS is_revision
+          FROM raw),
+counts AS (SELECT as_of, count(*) AS raw, count(*) FILTER (WHERE is_ingest) AS ingest,
+           count(*) FILTER (WHERE is_revision) AS revision,
+           count(*) FILTER (WHERE is_revision AND NOT EXISTS
+               (SELECT 1 FROM known_docs k WHERE k.doc_id IS NOT DISTINCT FROM flags.doc_id)) AS new
+           FROM flags GROUP BY as_of),
+stages AS (SELECT * FROM (VALUES ('raw'), ('ingest'), ('revision'), ('new')) v(stage))
+SELECT days.as_of, stage,
+       CAST(coalesce(CASE stage WHEN 'raw' THEN raw WHEN 'ingest' THEN ingest WHEN 'revision' THEN revision
+                                ELSE new END, 0) AS BIGINT) AS n_rows,
+       CASE WHEN coalesce(CASE stage WHEN 'raw' THEN raw WHEN 'ingest' THEN ingest WHEN 'revision' THEN revision
+                                ELSE new END, 0) > 0 THEN 'ok' ELSE 'warning' END AS status
+FROM days CROSS JOIN stages LEFT JOIN counts ON counts.as_of = days.as_of
+"""
