@@ -36,6 +36,9 @@ GRID_C = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
 GRID_WEIGHTS = ("none", "balanced")
 MAX_ITER = 1000
 TOL = 1e-8
+# Fold fits only rank candidates by accuracy, so MLlib's default tolerance
+# is enough there; the refit and single fits use TOL.
+FOLD_TOL = 1e-6
 # Each optimiser iteration is one Spark job over the cached vectors, so the
 # vectors are cached in as few partitions as their size allows.
 ROWS_PER_FIT_PARTITION = 100_000

@@ -379,7 +379,7 @@ def _completed_chunks(spark: SparkSession, counts_root: str) -> set:
 
 
 def backfill(spark: SparkSession, raw: DataFrame, registry: DataFrame, model: TermModel, lexicon,
-             abbreviations, first_as_of, last_as_of, paths: RunPaths, chunk_days: int = 7) -> DataFrame:
+             abbreviations, first_as_of, last_as_of, paths: RunPaths, chunk_days: int = 31) -> DataFrame:
     """Rebuild the daily batches of a range, a chunk of days per plan.
 
     A chunk writes its filtered, processed and classified days (replacing
@@ -424,7 +424,7 @@ def backfill(spark: SparkSession, raw: DataFrame, registry: DataFrame, model: Te
 
 def backfill_daily_reviews(spark: SparkSession, data_dir: str, first_as_of=FIRST_AS_OF,
                            last_as_of=LAST_AS_OF, model_version: int = DEFAULT_MODEL_VERSION,
-                           out_dir: str | None = None, chunk_days: int = 7) -> DataFrame:
+                           out_dir: str | None = None, chunk_days: int = 31) -> DataFrame:
     """The review rows of every day of a range, resumable after a stop."""
     raw, registry = _inputs(spark, data_dir)
     lexicon, abbreviations = _dictionaries(spark, data_dir)

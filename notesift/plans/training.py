@@ -80,7 +80,7 @@ def grid_search_prepared(prep: Prepared, Cs=md.GRID_C, weights=md.GRID_WEIGHTS,
 
     def run(task):
         C, weight, fold = task
-        fitted = md.fit_classifier(train.filter(F.col("fold") != fold), C, weight)
+        fitted = md.fit_classifier(train.filter(F.col("fold") != fold), C, weight, tol=md.FOLD_TOL)
         return C, weight, md.fold_accuracy(fitted, train.filter(F.col("fold") == fold))
 
     results = md.run_parallel(run, tasks, max_workers)
