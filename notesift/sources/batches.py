@@ -73,23 +73,37 @@ def overwrite_staging(df: DataFrame, target: str, fmt: str = "parquet") -> int:
     return write_counted(df, lambda d: d.write.mode("overwrite").format(fmt).save(target), "staging")
 
 
-def write_batch(df: DataFrame, root: str, batch_date, fmt: str = "csv") -> int:
+ROWS_PER_FILE = 1_000_000
+
+
+def write_batch(df: DataFrame, root: str, batch_date, fmt: str = "csv",
+                rows_per_file: int = ROWS_PER_FILE) -> int:
     """Write one day's batch, replacing only that day.
 
     The day directory is overwritten directly (dynamic partition overwrite
-    would leave an old day in place when the new batch is empty).  Returns the
-    number of rows written."""
+    would leave an old day in place when the new batch is empty).  The file
+    layout depends only on the rows: the number of files follows from the row
+    count, rows are hash-partitioned on their values and sorted within each
+    file, so rerunning a day with the same input writes the same files.
+    Returns the number of rows written."""
     path = day_path(root, batch_date)
     out = df.drop("batch_date") if "batch_date" in df.columns else df
+    cols = out.columns
 
     def writer(d):
-        w = d.write.mode("overwrite")
+        n_files = max(1, -(-n_rows[0] // rows_per_file))
+        laid_out = d.repartition(n_files, *cols).sortWithinPartitions(*cols)
+        w = laid_out.write.mode("overwrite")
         if fmt == "csv":
             w.options(**CSV_OPTIONS).csv(path)
         else:
             w.format(fmt).save(path)
 
-    return write_counted(out, writer, "batch")
+    n_rows = [0]
+    cached = out.persist(StorageLevel.MEMORY_AND_DISK)
+    n_rows[0] = cached.count()
+    writer(cached)
+    return int(n_rows[0])
 
 
 def read_csv(spark: SparkSession, path, schema: T.StructType | None = None) -> DataFrame:
