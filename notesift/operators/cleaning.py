@@ -51,16 +51,18 @@ def clean_for_scoring(df: DataFrame, text_col: str = "text", key_cols=None,
     key, which is right because every step is a function of that text alone
     (repeated texts are then corrected once).  ``clean_status`` is
     'null_text', 'no_key_sentence' or 'ok'.  The input text column is kept."""
-    key_text = "_key_text"
+    key_text, work = "_key_text", "_work_text"
     out = df.withColumn(key_text, tx.key_sentences(text_col, resolve_keywords(preset), sentence_guard))
+    out = out.withColumn(work, F.col(key_text))
+    # The key stays the uncorrected key text, so both dictionary steps join on
+    # the same key and the second reuses the first one's partitioning.
     keys = list(key_cols) if key_cols else [key_text]
     if lexicon is not None:
-        out = correct_spelling(out, lexicon, abbreviations, text_col=key_text, key_cols=keys,
-                               out_col=key_text, max_distance=max_distance)
+        out = correct_spelling(out, lexicon, abbreviations, text_col=work, key_cols=keys,
+                               out_col=work, max_distance=max_distance)
     if abbreviations is not None:
-        out = expand_abbreviations(out, abbreviations, text_col=key_text, key_cols=keys,
-                                   out_col=key_text)
-    out = out.withColumn(out_col, tx.mask_numbers(tx.normalize(key_text))).drop(key_text)
+        out = expand_abbreviations(out, abbreviations, text_col=work, key_cols=keys, out_col=work)
+    out = out.withColumn(out_col, tx.mask_numbers(tx.normalize(work))).drop(key_text, work)
     status = (F.when(F.col(text_col).isNull(), F.lit("null_text"))
               .when(F.col(out_col) == "", F.lit("no_key_sentence"))
               .otherwise(F.lit("ok")))

@@ -108,8 +108,14 @@ def top_features(coefs: DataFrame, n: int = 10, group_cols=(), term_col: str = "
     ever sorts a whole vocabulary."""
     groups = list(group_cols)
     order = [F.abs(F.col(coef_col)).desc(), F.col(term_col).asc()]
-    w = Window.partitionBy(*groups).orderBy(*order) if groups else Window.orderBy(*order)
-    ranked = coefs.filter(F.col(term_col).isNotNull()).withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.filter(F.col("rank") <= n).select(
+    terms = coefs.filter(F.col(term_col).isNotNull())
+    if groups:
+        w = Window.partitionBy(*groups).orderBy(*order)
+        ranked = terms.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
+    else:
+        # A global top-n: each task keeps its n best, one merge orders n x tasks rows.
+        top = terms.orderBy(*order).limit(n)
+        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select(
         *groups, "rank", F.col(term_col).alias("feature"),
         F.abs(F.col(coef_col)).cast("double").alias("importance"), F.col(coef_col).cast("double").alias("coef"))

@@ -72,6 +72,10 @@ def fit_vocabulary(docs: DataFrame, terms_col: str = "terms") -> DataFrame:
     return vocab.withColumn("idf", idf)
 
 
+# Above this many kept terms the top-k is not held in per-task buffers.
+TOP_K_IN_MEMORY = 1_000_000
+
+
 def prune_vocabulary(vocab: DataFrame, min_df: int = 2, max_terms: int | None = 50000) -> DataFrame:
     """Keep terms with ``doc_freq >= min_df``; of those, the ``max_terms`` with
     the highest document frequency, ties by term (code-point order).  ``rank``
@@ -80,9 +84,15 @@ def prune_vocabulary(vocab: DataFrame, min_df: int = 2, max_terms: int | None =
     The top-k is a global sort with a limit, which Spark runs as a per-task
     top-k followed by one merge of ``max_terms`` rows per task."""
     kept = vocab.filter(F.col("doc_freq") >= min_df)
-    ordered = kept.orderBy(F.col("doc_freq").desc(), F.col("term").asc())
-    if max_terms is not None:
-        ordered = ordered.limit(max_terms)
+    if max_terms is None or max_terms > TOP_K_IN_MEMORY:
+        # No cap, or one too large for a per-task top-k buffer: an exact rank
+        # from range partitions, without a single-task window.
+        from .model import grouped_row_number
+        keyed = kept.withColumn("_neg_df", -F.col("doc_freq"))
+        ranked = grouped_row_number(keyed, [], ["_neg_df", "term"], "_rn")
+        ranked = ranked.select("term", "doc_freq", "idf", (F.col("_rn") + 1).cast("int").alias("rank"))
+        return ranked if max_terms is None else ranked.filter(F.col("rank") <= max_terms)
+    ordered = kept.orderBy(F.col("doc_freq").desc(), F.col("term").asc()).limit(max_terms)
     ranked = ordered.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("doc_freq").desc(), F.col("term").asc())).cast("int"))
     return ranked.select("term", "doc_freq", "idf", "rank")

@@ -103,8 +103,9 @@ def grouped_row_number(df: DataFrame, group_cols, order_cols, out_col: str = "ro
     local = ranged.withColumn("_local", F.row_number().over(
         Window.partitionBy("_part", *groups).orderBy(*order)) - 1)
     counts = ranged.groupBy(*groups, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(
-        Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        before.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     # Bounded by (number of groups) x (number of range partitions).
     offsets = F.broadcast(offsets.select(*groups, "_part", "_offset"))
     joined = local.join(offsets, [*groups, "_part"])
