@@ -15,7 +15,7 @@ from ..functions import text as tx
 from ..operators import cleaning as cl
 from ..operators import dictionaries as dic
 from ..operators.features import term_counts as long_term_counts
-from ..presets import KEYWORD_PRESETS
+from ..presets import KEYWORD_PRESETS, stop_words_from
 from ..session import prepare_session
 from ..sources import tables as tb
 
@@ -106,9 +106,12 @@ def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return _plain_clean(spark, data_dir).select(*VERSION_KEY, tx.tokenize("clean_text").alias("tokens"))
 
 
-def remove_stopwords(spark: SparkSession, data_dir: str, stop_words=None) -> DataFrame:
+def remove_stopwords(spark: SparkSession, data_dir: str, base_stop_words=None) -> DataFrame:
+    """Tokens without stop words.  ``base_stop_words`` replaces Spark's
+    English list; 'patient' is still added and the negations still kept."""
     tokens = tokenize_words(spark, data_dir)
-    return cl.remove_stopwords(tokens, "tokens", stop_words)
+    words = None if base_stop_words is None else stop_words_from(base_stop_words)
+    return cl.remove_stopwords(tokens, "tokens", words)
 
 
 def ngrams(spark: SparkSession, data_dir: str, lo: int = 1, hi: int = 5) -> DataFrame:

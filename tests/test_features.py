@@ -80,3 +80,20 @@ def test_note_scores_the_same_alone_and_in_a_batch(spark, small):
         alone = spark.createDataFrame([(t,)], "t string")
         (r,) = model.score_clean_text(clean_for_scoring(alone, "t"), "clean_text").collect()
         assert r.margin == pytest.approx(together[t], abs=1e-12)
+
+
+def test_uncapped_prune_matches_capped_ranks(spark):
+    rows = [(f"t{i:03d}", (i * 37) % 11 + 1, 1.0) for i in range(300)]
+    vocab = spark.createDataFrame(rows, "term string, doc_freq bigint, idf double")
+    capped = {r.term: r.rank for r in fe.prune_vocabulary(vocab, 2, 1000).collect()}
+    uncapped = {r.term: r.rank for r in fe.prune_vocabulary(vocab, 2, None).collect()}
+    expected = sorted((t for t, d, _ in rows if d >= 2), key=lambda t: (-dict((r[0], r[1]) for r in rows)[t], t))
+    assert capped == uncapped == {t: i + 1 for i, t in enumerate(expected)}
+
+
+def test_ungrouped_top_features(spark):
+    from notesift.operators import evaluate as ev
+    coefs = spark.range(0, 5000).selectExpr("cast(id as string) as term", "((id * 7919) % 5000) - 2500.0 as coef")
+    got = [r.feature for r in ev.top_features(coefs, 3).orderBy("rank").collect()]
+    want = sorted(((abs(((i * 7919) % 5000) - 2500.0), str(i)) for i in range(5000)), key=lambda x: (-x[0], x[1]))
+    assert got == [t for _, t in want[:3]]

@@ -116,3 +116,10 @@ def test_term_counts_match_python_counter(spark, small):
 def test_key_sentences_scoring_matches_rt_inside_words(spark):
     assert one(spark, lambda c: tx.key_sentences(c, SCORING_KEYWORDS), "Heart is regular. Lungs clear.") == \
         "Heart is regular."
+
+
+def test_stop_word_override_keeps_rules(spark, small):
+    from notesift.plans import text
+    got = text.remove_stopwords(spark, small, base_stop_words=["no", "radiation", "the"]).collect()
+    for r in got:
+        assert not {"radiation", "the", "patient"} & set(r.tokens or [])
