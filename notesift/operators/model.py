@@ -161,15 +161,29 @@ class FittedLinear:
     model: object = None
 
 
+def weights_from_counts(counts: dict[int, int], mode: str) -> dict[int, float]:
+    """Per-class weights from class sizes: 1, or n / (2 * n_c) when balanced."""
+    if mode == "none":
+        return {0: 1.0, 1: 1.0}
+    n = sum(counts.values())
+    return {c: (n / (2.0 * counts[c]) if counts.get(c) else 0.0) for c in (0, 1)}
+
+
 def fit_classifier(train: DataFrame, C: float = 1.0, class_weight: str = "none",
                    label: str = "label", features: str = "features",
-                   max_iter: int = MAX_ITER, tol: float = TOL) -> FittedLinear:
-    """Binary L2 logistic regression with an intercept (see module docstring)."""
-    weights = row_weights(train, class_weight, label)
+                   max_iter: int = MAX_ITER, tol: float = TOL,
+                   class_counts: dict[int, int] | None = None) -> FittedLinear:
+    """Binary L2 logistic regression with an intercept (see module docstring).
+
+    ``class_counts`` (rows per label of ``train``), when known, saves the
+    counting jobs."""
+    if class_counts is None:
+        class_counts = {r[0]: r[1] for r in train.groupBy(label).count().collect()}
+    weights = weights_from_counts(class_counts, class_weight)
     weighted = train.withColumn("_w", F.when(F.col(label) == 1, F.lit(weights.get(1, 0.0)))
                                 .otherwise(F.lit(weights.get(0, 0.0))))
     weighted = weighted.withColumn("_y", F.col(label).cast("double"))
-    total = weighted.agg(F.sum("_w")).first()[0] or 0.0
+    total = sum(weights.get(c, 0.0) * n for c, n in class_counts.items())
     if total <= 0:
         raise ValueError("no training rows")
     lr = LogisticRegression(featuresCol=features, labelCol="_y", weightCol="_w",
@@ -201,7 +215,7 @@ def grid_candidates(Cs=GRID_C, weights=GRID_WEIGHTS):
     return list(itertools.product(Cs, weights))
 
 
-def run_parallel(fn, items, max_workers: int = 8):
+def run_parallel(fn, items, max_workers: int = 16):
     """Run independent Spark fits from a few driver threads; Spark schedules
     their jobs side by side, as its own cross-validator does."""
     with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(items)))) as pool:

@@ -70,17 +70,29 @@ class SearchResult:
 
 
 def grid_search_prepared(prep: Prepared, Cs=md.GRID_C, weights=md.GRID_WEIGHTS, k: int = md.N_FOLDS,
-                         max_workers: int = 8) -> SearchResult:
+                         max_workers: int | None = None) -> SearchResult:
     """Mean fold accuracy of every candidate; the best (highest accuracy, then
     smaller C, then no weighting) is refit on all training rows.  Class
-    weights and the regularisation scale are recomputed for every fit."""
+    weights and the regularisation scale are recomputed for every fit.
+
+    Fits run concurrently, by default twice as many as the cluster's default
+    parallelism (capped at 32): each fit's jobs are small, so keeping several
+    in flight keeps the executors busy."""
+    if max_workers is None:
+        max_workers = min(32, 2 * prep.train.sparkSession.sparkContext.defaultParallelism)
     candidates = md.grid_candidates(Cs, weights)
     tasks = [(c, w, f) for c, w in candidates for f in range(k)]
     train = prep.train
+    per_fold = {}
+    for r in train.groupBy("fold", "label").count().collect():
+        per_fold.setdefault(r["fold"], {})[r["label"]] = r["count"]
+    totals = {c: sum(v.get(c, 0) for v in per_fold.values()) for c in (0, 1)}
 
     def run(task):
         C, weight, fold = task
-        fitted = md.fit_classifier(train.filter(F.col("fold") != fold), C, weight, tol=md.FOLD_TOL)
+        rest = {c: totals[c] - per_fold.get(fold, {}).get(c, 0) for c in (0, 1)}
+        fitted = md.fit_classifier(train.filter(F.col("fold") != fold), C, weight, tol=md.FOLD_TOL,
+                                   class_counts=rest)
         return C, weight, md.fold_accuracy(fitted, train.filter(F.col("fold") == fold))
 
     results = md.run_parallel(run, tasks, max_workers)
@@ -94,7 +106,7 @@ def grid_search_prepared(prep: Prepared, Cs=md.GRID_C, weights=md.GRID_WEIGHTS,
     spark = train.sparkSession
     scores = spark.createDataFrame(rows, "C double, class_weight string, mean_accuracy double, rank int")
     best_C, best_w, best_acc = scored[0]
-    best = md.fit_classifier(train, best_C, best_w)
+    best = md.fit_classifier(train, best_C, best_w, class_counts=totals)
     return SearchResult(scores, best, best_acc)
 
 
