@@ -324,32 +324,50 @@ LAST_AS_OF = "2024-02-01"
 STAGES = ("raw", "ingest", "revision", "new")
 
 
-def stage_volumes(spark: SparkSession, raw: DataFrame, registry: DataFrame, first_as_of,
-                  last_as_of) -> DataFrame:
-    """``(as_of, stage, n_rows, status)`` for every day and stage, zeros
-    included, from one pass over the raw rows of the range."""
+def flag_range(raw: DataFrame, first_as_of, last_as_of) -> DataFrame:
+    """Raw rows created in the range, under staging names, with ``as_of``
+    and the ingest and revision flags."""
     staged = tb.project_documents(raw)
     first, last = sel.as_date(first_as_of), sel.as_date(last_as_of)
     start = sel._day_start(staged, "doc_date", first - dt.timedelta(days=1))
     end = sel._day_start(staged, "doc_date", last)
     in_range = (staged.filter((F.col("doc_date") >= start) & (F.col("doc_date") < end))
                 .withColumn("as_of", F.date_add(F.to_date("doc_date"), 1)))
-    flagged = (in_range.withColumn("_ingest", sel.keyword_match(F.col("text"), sel.INGEST_SUBSTRINGS,
-                                                                sel.INGEST_WORDS))
-               .withColumn("_revision", F.col("_ingest") & (F.col("revision_date") >= F.date_sub(
-                   F.col("as_of"), REVISION_WINDOW_DAYS).cast("timestamp"))))
-    known = sel.exclude_known(flagged.filter(F.col("_revision")), registry) \
-        .groupBy("as_of").agg(F.count(F.lit(1)).alias("new"))
+    flagged = in_range.withColumn("_ingest", sel.keyword_match(F.col("text"), sel.INGEST_SUBSTRINGS,
+                                                               sel.INGEST_WORDS))
+    return flagged.withColumn("_revision", F.coalesce(F.col("_ingest") & (F.col("revision_date") >= F.date_sub(
+        F.col("as_of"), REVISION_WINDOW_DAYS).cast("timestamp")), F.lit(False)))
+
+
+def volumes_from(spark: SparkSession, flagged: DataFrame, new: DataFrame, first_as_of,
+                 last_as_of) -> DataFrame:
+    """``(as_of, stage, n_rows, status)`` for every day, zeros included, from
+    flagged raw rows and the new rows of the same range."""
     counts = flagged.groupBy("as_of").agg(F.count(F.lit(1)).alias("raw"),
                                           F.count_if("_ingest").alias("ingest"),
-                                          F.count_if(F.coalesce("_revision", F.lit(False))).alias("revision"))
-    days = calendar(spark, first, last).join(counts, "as_of", "left").join(known, "as_of", "left")
+                                          F.count_if("_revision").alias("revision"))
+    known = new.groupBy("as_of").agg(F.count(F.lit(1)).alias("new"))
+    days = calendar(spark, first_as_of, last_as_of).join(counts, "as_of", "left").join(known, "as_of", "left")
     stacked = days.select("as_of", F.inline(F.array(*[
         F.struct(F.lit(s).alias("stage"), F.coalesce(F.col(s), F.lit(0)).cast("long").alias("n_rows"))
         for s in STAGES])))
     return stacked.withColumn("status", F.when(F.col("n_rows") > 0, "ok").otherwise("warning"))
 
 
+def new_in_range(flagged: DataFrame, registry: DataFrame) -> DataFrame:
+    """Flagged rows that pass the revision filter and are unknown to the registry."""
+    revised = flagged.filter(F.col("_revision")).select(*STAGING_COLUMNS, "as_of")
+    return sel.exclude_known(revised, registry)
+
+
+def stage_volumes(spark: SparkSession, raw: DataFrame, registry: DataFrame, first_as_of,
+                  last_as_of) -> DataFrame:
+    """``(as_of, stage, n_rows, status)`` for every day and stage, zeros
+    included, from one pass over the raw rows of the range."""
+    flagged = flag_range(raw, first_as_of, last_as_of)
+    return volumes_from(spark, flagged, new_in_range(flagged, registry), first_as_of, last_as_of)
+
+
 def daily_stage_volumes(spark: SparkSession, data_dir: str, first_as_of=FIRST_AS_OF,
                         last_as_of=LAST_AS_OF) -> DataFrame:
     """Row counts after each daily stage for every day of the range."""
@@ -391,15 +409,15 @@ def backfill(spark: SparkSession, raw: DataFrame, registry: DataFrame, model: Te
     for c_first, c_last in _day_chunks(first, last, chunk_days):
         if c_first in done:
             continue
-        staged = ingest_range(raw, c_first, c_last)
-        new = sel.exclude_known(revised_recently_range(staged), registry).persist(StorageLevel.MEMORY_AND_DISK)
+        flagged = flag_range(raw, c_first, c_last).persist(StorageLevel.MEMORY_AND_DISK)
+        new = new_in_range(flagged, registry).persist(StorageLevel.MEMORY_AND_DISK)
         dated = new.withColumnRenamed("as_of", "batch_date")
         processed, classified = classify(dated, model, lexicon, abbreviations, extra_cols=("batch_date",))
         _write_days(dated.select(*STAGING_COLUMNS, "batch_date"), paths.filtered)
         processed = processed.persist(StorageLevel.MEMORY_AND_DISK)
         _write_days(processed, paths.processed)
         _write_days(classified, paths.classified)
-        volumes = stage_volumes(spark, raw, registry, c_first, c_last)
+        volumes = volumes_from(spark, flagged, new, c_first, c_last)
         per_day = processed.groupBy(F.col("batch_date").alias("as_of")).agg(F.count(F.lit(1)).alias("n"))
         later = calendar(spark, c_first, c_last).join(per_day, "as_of", "left").select(
             "as_of", F.inline(F.array(*[F.struct(F.lit(s).alias("stage"),
@@ -410,8 +428,8 @@ def backfill(spark: SparkSession, raw: DataFrame, registry: DataFrame, model: Te
         (volumes.unionByName(later).withColumn("chunk_first", _date_lit(c_first))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("chunk_first").parquet(paths.counts))
-        new.unpersist()
-        processed.unpersist()
+        for cached in (flagged, new, processed):
+            cached.unpersist()
     schema = T.StructType(list(tb.STAGING_SCHEMA.fields) + [
         T.StructField("clean_status", T.StringType()), T.StructField("margin", T.DoubleType()),
         T.StructField("predicted_label", T.IntegerType()), T.StructField("batch_date", T.DateType())])
