@@ -278,7 +278,7 @@ def check_non_empty(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 
 
 
-# -- storage contracts -------------------------------------------------------
+# -- storage guarantees ------------------------------------------------------
 
 EMPTY_DAY = "2024-03-01"
 

@@ -39,7 +39,7 @@ def scan_table(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFr
 
 
 def project_documents(df: DataFrame, mapping: dict | None = None) -> DataFrame:
-    """The five staging columns under their pipeline names.
+    """The five staging columns under their staging names.
 
     ``mapping`` maps each staging name to the source column; values, NULLs
     and types pass through unchanged."""

@@ -30,7 +30,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder, out_dir):
+def test_matches_duckdb_statement(spark, name, folder, out_dir):
     from conftest import data_dir
     job, sql = CASES[name]
     d = data_dir(folder)
