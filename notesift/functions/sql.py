@@ -65,3 +65,39 @@ STAGING_SELECT = ("pat_clin_num AS pt_id, doc_uid AS doc_id, doc_created_ts AS d
 
 NOTE_VERSIONS = ("(SELECT DISTINCT ON (doc_uid, doc_version) doc_uid, doc_version, doc_full_text "
                  "FROM clinical_notes)")
+
+
+# Words split in two, as (first part, second part).
+SPLIT_PAIRS = (("can", "not"), ("gon", "na"), ("got", "ta"), ("wan", "na"), ("gim", "me"), ("lem", "me"))
+
+
+def tokens(text: str) -> str:
+    """Treebank-style tokens; RE2 has no look-ahead, so the white space after
+    a clitic is matched and written back."""
+    p = f"regexp_replace({text}, '([<>])', ' \\1 ', 'g')"
+    p = f"regexp_replace({p}, '--', ' -- ', 'g')"
+    p = (f"regexp_replace({p}, '([^''{WS}])(''s|''m|''d|''ll|''re|''ve|n''t|'')([{WS}]|$)', "
+         f"'\\1 \\2\\3', 'g')")
+    for a, b in SPLIT_PAIRS:
+        p = f"regexp_replace({p}, '\\b({a})({b})\\b', '\\1 \\2', 'g')"
+    return f"regexp_extract_all({p}, '[^{WS}]+')"
+
+
+def remove_stop_words(tokens_expr: str, stop_words) -> str:
+    words = "[" + ", ".join(quote(w) for w in stop_words) + "]"
+    return f"list_filter({tokens_expr}, lambda x: NOT list_contains({words}, x))"
+
+
+def ngrams(tokens_expr: str, lo: int = 1, hi: int = 5) -> str:
+    parts = [f"[array_to_string({tokens_expr}[i:i + {n - 1}], ' ') for i in range(1, len({tokens_expr}) - {n} + 2)]"
+             for n in range(lo, hi + 1)]
+    return "(" + " || ".join(parts) + ")"
+
+
+def terms_of(source: str, keep: str, text: str, keywords, stop_words) -> str:
+    """A subquery of ``keep`` columns and the terms of cleaned ``text`` (no
+    dictionaries).  The tokens get a column of their own first, since the
+    n-gram expression reads them ten times."""
+    tk = remove_stop_words(tokens(clean_text(text, keywords)), stop_words)
+    return (f"(SELECT {keep}, {ngrams('tk')} AS terms FROM "
+            f"(SELECT {keep}, {tk} AS tk FROM {source}))")

@@ -15,7 +15,7 @@ from ..functions import text as tx
 from ..operators import cleaning as cl
 from ..operators import dictionaries as dic
 from ..operators.features import term_counts as long_term_counts
-from ..presets import KEYWORD_PRESETS, stop_words_from
+from ..presets import KEYWORD_PRESETS, default_stop_words, stop_words_from
 from ..session import prepare_session
 from ..sources import tables as tb
 
@@ -149,3 +149,19 @@ MASK_NUMBERS_SQL = (f"SELECT doc_uid, doc_version, {sq.mask_numbers('doc_full_te
 
 CLEAN_FOR_TRAINING_SQL = (f"SELECT pt_id, text, label, {sq.clean_text('text', KEYWORD_PRESETS['training'])} "
                           "AS parsed_text FROM labelled_notes")
+
+_SCORING_CLEAN = sq.clean_text("doc_full_text", KEYWORD_PRESETS["scoring"])
+
+TOKENIZE_WORDS_SQL = (f"SELECT doc_uid, doc_version, {sq.tokens(_SCORING_CLEAN)} AS tokens "
+                      f"FROM {sq.NOTE_VERSIONS}")
+
+REMOVE_STOPWORDS_SQL = (f"SELECT doc_uid, doc_version, "
+                        f"{sq.remove_stop_words(sq.tokens(_SCORING_CLEAN), default_stop_words())} AS tokens "
+                        f"FROM {sq.NOTE_VERSIONS}")
+
+NGRAMS_SQL = ("SELECT doc_uid, doc_version, terms FROM "
+              + sq.terms_of(sq.NOTE_VERSIONS, "doc_uid, doc_version", "doc_full_text",
+                            KEYWORD_PRESETS["scoring"], default_stop_words()))
+
+TERM_COUNTS_SQL = (f"SELECT doc_uid, doc_version, term, count(*) AS tf FROM "
+                   f"(SELECT doc_uid, doc_version, unnest(terms) AS term FROM ({NGRAMS_SQL})) GROUP BY ALL")

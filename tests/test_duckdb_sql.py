@@ -25,6 +25,21 @@ CASES = {
     "clean_for_training": (lambda s, d, o: text.clean_for_training(s, d), text.CLEAN_FOR_TRAINING_SQL),
     "top_features_deployed": (lambda s, d, o: deployed.top_features_deployed(s, d), deployed.TOP_FEATURES_DEPLOYED_SQL),
     "daily_stage_volumes": (lambda s, d, o: daily.daily_stage_volumes(s, d), daily.DAILY_STAGE_VOLUMES_SQL),
+    "tokenize_words": (lambda s, d, o: text.tokenize_words(s, d), text.TOKENIZE_WORDS_SQL),
+    "remove_stopwords": (lambda s, d, o: text.remove_stopwords(s, d), text.REMOVE_STOPWORDS_SQL),
+    "ngrams": (lambda s, d, o: text.ngrams(s, d), text.NGRAMS_SQL),
+    "term_counts": (lambda s, d, o: text.term_counts(s, d), text.TERM_COUNTS_SQL),
+    "tfidf_deployed_vocabulary": (lambda s, d, o: deployed.tfidf_deployed_vocabulary(s, d),
+                                  deployed.TFIDF_DEPLOYED_VOCABULARY_SQL),
+    "predict_deployed_model": (lambda s, d, o: deployed.predict_deployed_model(s, d),
+                               deployed.PREDICT_DEPLOYED_MODEL_SQL),
+    "model_round_trip": (lambda s, d, o: deployed.model_round_trip(s, d, out_dir=o), deployed.MODEL_ROUND_TRIP_SQL),
+    "accuracy": (lambda s, d, o: deployed.accuracy(s, d), deployed.ACCURACY_SQL),
+    "confusion_matrix": (lambda s, d, o: deployed.confusion_matrix(s, d), deployed.CONFUSION_MATRIX_SQL),
+    "classification_report": (lambda s, d, o: deployed.classification_report(s, d),
+                              deployed.CLASSIFICATION_REPORT_SQL),
+    "evaluate_deployed_model": (lambda s, d, o: deployed.evaluate_deployed_model(s, d),
+                                deployed.EVALUATE_DEPLOYED_MODEL_SQL),
 }
 
 

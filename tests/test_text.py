@@ -123,3 +123,9 @@ def test_stop_word_override_keeps_rules(spark, small):
     got = text.remove_stopwords(spark, small, base_stop_words=["no", "radiation", "the"]).collect()
     for r in got:
         assert not {"radiation", "the", "patient"} & set(r.tokens or [])
+
+
+def test_stop_word_literal_matches_spark(spark):
+    from pyspark.ml.feature import StopWordsRemover
+    from notesift.presets import SPARK_ENGLISH_STOP_WORDS
+    assert list(SPARK_ENGLISH_STOP_WORDS) == StopWordsRemover.loadDefaultStopWords("english")
