@@ -101,3 +101,53 @@ def terms_of(source: str, keep: str, text: str, keywords, stop_words) -> str:
     tk = remove_stop_words(tokens(clean_text(text, keywords)), stop_words)
     return (f"(SELECT {keep}, {ngrams('tk')} AS terms FROM "
             f"(SELECT {keep}, {tk} AS tk FROM {source}))")
+
+
+def corrections(texts: str, text_col: str, max_distance: int = 1) -> str:
+    """``(token, replacement, distance)`` for every misspelt token of the texts,
+    by comparing each unknown token with every lexicon word of similar length."""
+    return f"""(SELECT token, replacement, distance FROM (
+  SELECT u.token, lower(l.word) AS replacement, levenshtein(u.low, lower(l.word)) AS distance,
+         row_number() OVER (PARTITION BY u.token
+                            ORDER BY levenshtein(u.low, lower(l.word)), l.freq DESC, lower(l.word)) AS rn
+  FROM (SELECT token, lower(token) AS low
+        FROM (SELECT DISTINCT unnest(regexp_extract_all({text_col}, '[A-Za-z]{{4,}}')) AS token FROM {texts}) t
+        WHERE NOT EXISTS (SELECT 1 FROM lexicon x WHERE lower(x.word) = lower(t.token))
+          AND NOT EXISTS (SELECT 1 FROM abbreviations a WHERE a.abbreviation = t.token)) u
+  JOIN lexicon l ON abs(length(u.low) - length(l.word)) <= {max_distance}
+  WHERE levenshtein(u.low, lower(l.word)) <= {max_distance}) WHERE rn = 1)"""
+
+
+EXPANSIONS = ("(SELECT abbreviation AS token, expansion AS replacement FROM abbreviations "
+              "WHERE regexp_full_match(abbreviation, '[A-Za-z]+'))")
+
+
+def replaced(texts: str, keys: str, text_col: str, mapping: str, out_col: str) -> str:
+    """``keys`` and ``out_col``: each text with whole letter runs found in
+    ``mapping(token, replacement)`` replaced, the rest kept."""
+    pieces = f"regexp_extract_all({text_col}, '[A-Za-z]+|[^A-Za-z]+')"
+    return f"""(SELECT {keys}, CASE WHEN s.{text_col} IS NULL THEN NULL ELSE coalesce(r.txt, '') END AS {out_col}
+  FROM {texts} s LEFT JOIN (
+    SELECT {keys}, string_agg(coalesce(m.replacement, p.piece), '' ORDER BY p.pos) AS txt
+    FROM (SELECT {keys}, unnest({pieces}) AS piece, unnest(generate_series(1, len({pieces}))) AS pos
+          FROM {texts}) p
+    LEFT JOIN {mapping} m ON m.token = p.piece
+    GROUP BY {keys}) r USING ({keys}))"""
+
+
+def scoring_clean(texts: str, keys: str, text_col: str, keywords) -> str:
+    """``keys``, clean_text and clean_status of the scoring preparation with
+    both dictionaries."""
+    ks = f"(SELECT {keys}, {text_col} AS _orig, {key_sentences(text_col, keywords)} AS t0 FROM {texts})"
+    c1 = replaced(ks, keys, "t0", corrections(ks, "t0"), "t1")
+    c2 = replaced(c1, keys, "t1", EXPANSIONS, "t2")
+    return f"""(SELECT {keys}, clean_text,
+  CASE WHEN _orig IS NULL THEN 'null_text' WHEN clean_text = '' THEN 'no_key_sentence' ELSE 'ok' END AS clean_status
+  FROM (SELECT k.*, {mask_numbers(normalize('c.t2'))} AS clean_text FROM {ks} k JOIN {c2} c USING ({keys})))"""
+
+
+def terms_of_clean(source: str, keep: str, clean_col: str, stop_words) -> str:
+    """Like ``terms_of`` for text that is already cleaned."""
+    tk = remove_stop_words(tokens(clean_col), stop_words)
+    return (f"(SELECT {keep}, {ngrams('tk')} AS terms FROM "
+            f"(SELECT {keep}, {tk} AS tk FROM {source}))")

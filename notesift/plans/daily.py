@@ -28,7 +28,7 @@ from ..functions import sql as sq
 from ..operators import selection as sel
 from ..operators.cleaning import clean_for_scoring, clean_for_training
 from ..operators.deployed import TermModel, deployed_model
-from ..presets import STAGING_COLUMNS, TRAINING_KEYWORDS
+from ..presets import SCORING_KEYWORDS, STAGING_COLUMNS, TRAINING_KEYWORDS, default_stop_words
 from ..session import job_dir, prepare_session
 from ..sources import batches as bt
 from ..sources import tables as tb
@@ -486,3 +486,20 @@ SELECT days.as_of, stage,
                                 ELSE new END, 0) > 0 THEN 'ok' ELSE 'warning' END AS status
 FROM days CROSS JOIN stages LEFT JOIN counts ON counts.as_of = days.as_of
 """
+
+# The day's review table: new notes cleaned with both dictionaries, scored by
+# model version 2 over the cleaned text.
+CLASSIFY_DAILY_SQL = f"""
+WITH n AS (SELECT row_number() OVER () AS rid, * FROM ({SELECT_NEW_NOTES_SQL})),
+c AS (SELECT n.*, s.clean_text, s.clean_status FROM n JOIN
+      {sq.scoring_clean("n", "rid", "text", SCORING_KEYWORDS)} s USING (rid)),
+t AS (SELECT rid, unnest(terms) AS term FROM {sq.terms_of_clean("c", "rid", "clean_text", default_stop_words())}),
+tc AS (SELECT rid, term, count(*) AS tf FROM t GROUP BY ALL),
+m AS (SELECT term, idf, coef FROM model_terms WHERE model_version = {DEFAULT_MODEL_VERSION}),
+s AS (SELECT rid, sum(tf * idf * coef) AS dot, sum(tf * idf * tf * idf) AS sq FROM tc JOIN m USING (term) GROUP BY rid),
+b AS (SELECT any_value(intercept) AS b FROM model_terms WHERE model_version = {DEFAULT_MODEL_VERSION})
+SELECT pt_id, doc_id, doc_date, revision_date, clean_text AS text, clean_status,
+       b.b + coalesce(s.dot / sqrt(s.sq), 0) AS margin,
+       CAST(CASE WHEN b.b + coalesce(s.dot / sqrt(s.sq), 0) > 0 THEN 1 ELSE 0 END AS INTEGER) AS predicted_label
+FROM c LEFT JOIN s USING (rid), b
+"""

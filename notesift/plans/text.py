@@ -165,3 +165,24 @@ NGRAMS_SQL = ("SELECT doc_uid, doc_version, terms FROM "
 
 TERM_COUNTS_SQL = (f"SELECT doc_uid, doc_version, term, count(*) AS tf FROM "
                    f"(SELECT doc_uid, doc_version, unnest(terms) AS term FROM ({NGRAMS_SQL})) GROUP BY ALL")
+
+CORRECT_SPELLING_SQL = ("SELECT doc_uid, doc_version, corrected_text FROM "
+                        + sq.replaced(sq.NOTE_VERSIONS, "doc_uid, doc_version", "doc_full_text",
+                                      sq.corrections(sq.NOTE_VERSIONS, "doc_full_text"), "corrected_text"))
+
+EXPAND_ABBREVIATIONS_SQL = ("SELECT doc_uid, doc_version, expanded_text FROM "
+                            + sq.replaced(sq.NOTE_VERSIONS, "doc_uid, doc_version", "doc_full_text",
+                                          sq.EXPANSIONS, "expanded_text"))
+
+SPELLING_CORRECTIONS_SQL = f"""
+SELECT c.token, c.replacement AS correction, CAST(c.distance AS INTEGER) AS distance, o.n AS n_occurrences
+FROM {sq.corrections(sq.NOTE_VERSIONS, "doc_full_text")} c
+JOIN (SELECT token, count(*) AS n FROM (SELECT unnest(regexp_extract_all(doc_full_text, '[A-Za-z]{{4,}}')) AS token
+      FROM {sq.NOTE_VERSIONS}) GROUP BY token) o USING (token)
+"""
+
+CLEAN_FOR_SCORING_SQL = ("SELECT v.doc_uid, v.doc_version, v.doc_full_text AS original_text, c.clean_text, "
+                         f"c.clean_status FROM {sq.NOTE_VERSIONS} v JOIN "
+                         + sq.scoring_clean(sq.NOTE_VERSIONS, "doc_uid, doc_version", "doc_full_text",
+                                            KEYWORD_PRESETS["scoring"])
+                         + " c USING (doc_uid, doc_version)")

@@ -40,6 +40,12 @@ CASES = {
                               deployed.CLASSIFICATION_REPORT_SQL),
     "evaluate_deployed_model": (lambda s, d, o: deployed.evaluate_deployed_model(s, d),
                                 deployed.EVALUATE_DEPLOYED_MODEL_SQL),
+    "correct_spelling": (lambda s, d, o: text.correct_spelling(s, d), text.CORRECT_SPELLING_SQL),
+    "expand_abbreviations": (lambda s, d, o: text.expand_abbreviations(s, d), text.EXPAND_ABBREVIATIONS_SQL),
+    "spelling_corrections": (lambda s, d, o: text.spelling_corrections(s, d), text.SPELLING_CORRECTIONS_SQL),
+    "clean_for_scoring": (lambda s, d, o: text.clean_for_scoring(s, d), text.CLEAN_FOR_SCORING_SQL),
+    "classify_daily": (lambda s, d, o: daily.classify_daily(s, d, out_dir=o), daily.CLASSIFY_DAILY_SQL),
+    "daily_run": (lambda s, d, o: daily.daily_run(s, d, out_dir=o), daily.CLASSIFY_DAILY_SQL),
 }
 
 
