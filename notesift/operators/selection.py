@@ -92,14 +92,23 @@ def filter_recent_revisions(df: DataFrame, as_of, days: int = 7,
 
 
 def exclude_known(df: DataFrame, registry: DataFrame, key: str = "doc_id",
-                  registry_key: str = "doc_id") -> DataFrame:
+                  registry_key: str = "doc_id", prefilter_rows: int | None = None) -> DataFrame:
     """Drop notes whose key the registry holds, under null-safe equality.
 
     Repeated registry keys and the registry's other columns play no part,
     and rows of ``df`` that survive keep their multiplicity.  The registry
-    only grows, so no broadcast is forced; adaptive execution picks a
-    broadcast when the key column turns out small."""
+    only grows, so it is never broadcast as a whole.  With
+    ``prefilter_rows``, when the batch has at most that many distinct keys,
+    the registry is first reduced to those keys by a broadcast semi-join (a
+    scan with no shuffle of the registry), and the de-duplicated result -- at
+    most the batch's own key count -- is broadcast into the anti-join."""
     known = registry.select(F.col(registry_key).alias("_known_key"))
+    if prefilter_rows:
+        keys = df.select(F.col(key).alias("_batch_key")).distinct().persist()
+        if keys.count() <= prefilter_rows:
+            matched = known.join(F.broadcast(keys), known["_known_key"].eqNullSafe(keys["_batch_key"]),
+                                 "left_semi").distinct()
+            known = F.broadcast(matched)
     return df.join(known, df[key].eqNullSafe(known["_known_key"]), "left_anti")
 
 

@@ -36,6 +36,9 @@ from ..sources import tables as tb
 DEFAULT_AS_OF = "2024-01-10"
 DEFAULT_MODEL_VERSION = 2
 REVISION_WINDOW_DAYS = 7
+# A day's (or a backfill chunk's) distinct note ids up to this many are
+# broadcast to cut the registry down before the anti-join.
+DAY_KEYS_BROADCAST_ROWS = 2_000_000
 CLASSIFIED_COLUMNS = (*STAGING_COLUMNS, "clean_status", "margin", "predicted_label")
 
 
@@ -85,7 +88,7 @@ def revised_recently(staging: DataFrame, as_of) -> DataFrame:
 def select_new(staging: DataFrame, registry: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
     """(rows after the revision filter, rows also unknown to the registry)."""
     revised = revised_recently(staging, as_of)
-    return revised, sel.exclude_known(revised, registry)
+    return revised, sel.exclude_known(revised, registry, prefilter_rows=DAY_KEYS_BROADCAST_ROWS)
 
 
 def classify(new_rows: DataFrame, model: TermModel, lexicon: DataFrame | None,
@@ -357,7 +360,7 @@ def volumes_from(spark: SparkSession, flagged: DataFrame, new: DataFrame, first_
 def new_in_range(flagged: DataFrame, registry: DataFrame) -> DataFrame:
     """Flagged rows that pass the revision filter and are unknown to the registry."""
     revised = flagged.filter(F.col("_revision")).select(*STAGING_COLUMNS, "as_of")
-    return sel.exclude_known(revised, registry)
+    return sel.exclude_known(revised, registry, prefilter_rows=DAY_KEYS_BROADCAST_ROWS)
 
 
 def stage_volumes(spark: SparkSession, raw: DataFrame, registry: DataFrame, first_as_of,

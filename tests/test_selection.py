@@ -61,3 +61,14 @@ def test_date_filter_reaches_parquet_scan(spark, medium):
     raw = spark.read.parquet(f"{medium}/clinical_notes.parquet")
     plan = daily.ingest(raw, "2024-01-10")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "doc_created_ts" in plan.split("PushedFilters")[1][:400]
+
+
+def test_prefiltered_exclusion_equals_plain(spark):
+    batch = staged(spark, [row(1), row(2), row(2), row(None), row(5)])
+    for reg_rows in ([(1,), (None,), (1,), (7,)], [(1,), (5,)], []):
+        reg = spark.createDataFrame(reg_rows, "doc_id bigint")
+        plain = sorted((r.doc_id is None, r.doc_id or 0) for r in sel.exclude_known(batch, reg).collect())
+        pre = sel.exclude_known(batch, reg, prefilter_rows=10)
+        assert sorted((r.doc_id is None, r.doc_id or 0) for r in pre.collect()) == plain
+        plan = pre._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan
