@@ -90,3 +90,38 @@ def test_newest_file_per_folder_ignores_content(spark):
     chosen = {r.folder: r.file_name for r in dfs.newest_per_folder(dfs.file_index(files)).collect()}
     assert chosen == {"f/a": "newdocs_2024_01_03.csv", "f/b": "newdocs_2024_01_04.csv",
                       "f/c": "newdocs_2024_01_05.csv", "f/d": "newdocs_2023_10_09.csv"}
+
+
+def test_newest_batch_per_folder_end_to_end(spark, small, out_dir):
+    import warnings
+
+    import pytest
+
+    from notesift.operators.deployed import deployed_model
+    from notesift.plans import batches
+    from notesift.sources import tables as tb
+    body = tb.daily_files(spark, small).first()["body"]
+    files = spark.createDataFrame([
+        ("a/newdocs_2024_01_01.csv", H + "\n"),
+        ("a/newdocs_2024_01_02.csv", body),
+        ("b/newdocs_2024_01_01.csv", body),
+        ("b/newdocs_2024_01_03.csv", H + "\r\n"),
+    ], "file_path string, body string")
+    model = deployed_model(tb.model_terms(spark, small), 2)
+    lex, abbr = tb.lexicon(spark, small), tb.abbreviations(spark, small)
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always")
+        out = batches.classify_newest(spark, files, lex, abbr, model, out_dir)
+    assert any("empty for folder(s): b" in str(w.message) for w in caught)
+    got = out.collect()
+    assert got and {r.folder for r in got} == {"a"} and {str(r.batch_date) for r in got} == {"2024-01-02"}
+    n_records = sum(1 for _ in dfs.read_batch_csv(files.filter("file_path = 'a/newdocs_2024_01_02.csv'")).collect())
+    assert len(got) == n_records
+    import os
+    assert os.path.isdir(os.path.join(out_dir, "processed", "b", "batch_date=2024-01-03"))
+    assert not os.path.exists(os.path.join(out_dir, "classified", "b"))
+    with pytest.raises(bt.EmptyStageError):
+        batches.classify_newest(spark, files, lex, abbr, model, out_dir + "/again", raise_on_error=True)
+    undated = spark.createDataFrame([("c/newdocs_2024_1_1.csv", body)], "file_path string, body string")
+    with pytest.raises(ValueError):
+        batches.latest_batches(undated)
