@@ -176,6 +176,7 @@ def run_classify(new_rows: DataFrame, n_new: int, model: TermModel, lexicon, abb
         raise bt.EmptyStageError(f"no new notes to classify for {sel.as_date(as_of)}")
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     n_classified = bt.write_batch(classified, paths.classified, as_of)
+    processed.unpersist()
     return classified, {"processed": n_processed, "classified": n_classified}
 
 
@@ -231,6 +232,7 @@ def _daily(spark: SparkSession, data_dir: str, as_of, model: TermModel, job: str
         return None, stage_rows, err
     stage_rows += [("processed", more["processed"]), ("classified", more["classified"])]
     bt.record_stage_counts(spark, stage_rows, paths.counts, as_of)
+    new.unpersist()
     return classified, stage_rows, None
 
 

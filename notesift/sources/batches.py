@@ -57,9 +57,12 @@ def write_counted(df: DataFrame, writer, name: str) -> int:
     rows and the plan runs once.  (``DataFrame.observe`` would count during
     the write, but it leaves the session holding an observation manager that
     MLlib models capture and cannot serialise.)"""
+    owned = df.storageLevel == StorageLevel.NONE
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = cached.count()
     writer(cached)
+    if owned:
+        cached.unpersist()
     return int(n)
 
 
@@ -100,9 +103,12 @@ def write_batch(df: DataFrame, root: str, batch_date, fmt: str = "csv",
             w.format(fmt).save(path)
 
     n_rows = [0]
+    owned = out.storageLevel == StorageLevel.NONE
     cached = out.persist(StorageLevel.MEMORY_AND_DISK)
     n_rows[0] = cached.count()
     writer(cached)
+    if owned:
+        cached.unpersist()
     return int(n_rows[0])
 
 
