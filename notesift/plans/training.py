@@ -235,11 +235,19 @@ def train_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def classify_daily_trained_model(spark: SparkSession, data_dir: str, as_of=None,
-                                 out_dir: str | None = None) -> DataFrame:
-    """Train and save a model, load it back and score the day's new notes with it."""
+                                 out_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+    """Score the day's new notes with the model the training job saved.
+
+    The model is read from the training job's folder for the same data (or
+    ``model_dir``); when none has been saved there yet, the training job runs
+    first and saves it."""
     from . import daily
+    from ..sources.batches import path_exists
+    train_root = model_dir or job_dir(spark, "train_classifier", data_dir)
+    model_path = f"{train_root}/model"
+    if not path_exists(spark, f"{model_path}/settings"):
+        train_model(spark, _labelled(spark, data_dir), model_path, f"{train_root}/report")
+    model = TermModel.load(spark, model_path)
     root = out_dir or job_dir(spark, "classify_daily_trained_model", data_dir)
-    _, _ = train_model(spark, _labelled(spark, data_dir), f"{root}/model", f"{root}/report")
-    model = TermModel.load(spark, f"{root}/model")
     return daily.classify_daily(spark, data_dir, as_of or daily.DEFAULT_AS_OF, out_dir=f"{root}/daily",
                                 model=model, preset="scoring")
