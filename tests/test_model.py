@@ -72,3 +72,15 @@ def test_model_reload_changes_nothing(spark, small, out_dir):
     loaded = TermModel.load(spark.newSession(), out_dir + "/m")
     after = sorted((r.pt_id, r.margin) for r in deployed.score_labelled(labelled, loaded).collect())
     assert before == after and loaded.intercept == model.intercept
+
+
+def test_daily_scoring_with_the_trained_model(spark, small, out_dir):
+    from notesift.plans import daily
+    metrics = {r.metric: r.value for r in training.train_classifier(spark, small, out_dir=out_dir + "/t").collect()}
+    assert metrics["n_rows"] == metrics["n_train"] + metrics["n_test"]
+    got = training.classify_daily_trained_model(spark, small, "2024-01-10", out_dir=out_dir + "/c",
+                                                model_dir=out_dir + "/t")
+    model = TermModel.load(spark, out_dir + "/t/model")
+    want = daily.classify_daily(spark, small, "2024-01-10", out_dir=out_dir + "/d", model=model, preset="scoring")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert set(model.keywords) >= {"cancer", "tumor"}
