@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -34,7 +35,19 @@ class Scratch:
     def table(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
         df.write.option("compression", "zstd").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        schema = df.schema
+        del df
+        self._release()
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _release(self) -> None:
+        """Let Spark delete the shuffle files of work that is written now.
+
+        It does so when the driver's garbage collection finds them unused,
+        which otherwise may be long after the disks are full.
+        """
+        gc.collect()
+        self.spark.sparkContext._jvm.System.gc()
 
     def drop(self, name: str) -> None:
         """Remove a table that this object wrote and nothing reads any more."""

@@ -1,9 +1,9 @@
 """Removes every passage of a given length that occurs elsewhere in the corpus.
 
 Equal strings of ``LENGTH`` bytes hold the same anchor: the 32 bytes in them
-with the smallest hash.  Neighbouring strings with one anchor form a run.  Runs
-whose anchor occurs once are unique.  Whole runs that occur again are repeated
-as they are; only runs that differ at their ends, at the borders of a copy, are
+with the smallest hash.  Neighbouring strings with one anchor, on one side of
+it, form a run; all of them hold the same 116 bytes.  Runs for which these
+occur once are unique.  Whole runs that occur again are repeated as they are; only runs that differ at their ends, at the borders of a copy, are
 compared string by string.  So few strings are ever shuffled, though each one
 in the corpus is judged.
 """
@@ -22,6 +22,10 @@ from notesift.llm.common import Scratch
 
 LENGTH = 200
 ANCHOR = 32
+#: Strings that start at least so many bytes before their anchor are on its
+#: left; SHARED bytes around the anchor are common to all on one side.
+SIDE = (LENGTH - ANCHOR) // 2
+SHARED = LENGTH - SIDE
 #: Bytes of a text looked at together; positions must fit in 24 bits.
 PART = 4_000_000
 
@@ -33,40 +37,44 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def string_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the ANCHOR bytes, and of the LENGTH bytes, from each position."""
+def string_hashes(data: np.ndarray, *lengths: int) -> list[np.ndarray]:
+    """For each length, the hashes of so many bytes from every position."""
     size, by_size = 1, {1: _RANDOM[data]}
     while size * 2 <= LENGTH:
         h = by_size[size]
         by_size[size * 2] = _mixed(h[:len(h) - size] * _RANDOM[260 + size.bit_length()] + h[size:])
         size *= 2
-    whole, at = None, 0
-    for size in sorted(by_size, reverse=True):
-        if LENGTH & size:
-            part = by_size[size][at:at + len(data) - LENGTH + 1]
-            whole = part if whole is None else whole * _RANDOM[280] + part
-            at += size
-    return by_size[ANCHOR], _mixed(whole)
+    out = []
+    for length in lengths:
+        whole, at = None, 0
+        for size in sorted(by_size, reverse=True):
+            if length & size:
+                part = by_size[size][at:at + len(data) - length + 1]
+                whole = part if whole is None else whole * _RANDOM[280] + part
+                at += size
+        out.append(_mixed(whole))
+    return out
 
 
 def runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(first, last, anchor, run): first and last start of the strings of each
-    run, the hash of their anchor and that of the whole run."""
-    grams, whole = string_hashes(data)
+    """(first, last, shared, run): first and last start of the strings of each
+    run, the hash of the bytes they all hold and that of the whole run."""
+    grams, shared, whole = string_hashes(data, ANCHOR, SHARED, LENGTH)
     n, width = len(data) - LENGTH + 1, LENGTH - ANCHOR + 1
-    least = (_mixed(grams) >> np.uint64(24) << np.uint64(24)) | np.arange(len(grams), dtype=np.uint64)
+    least = (grams >> np.uint64(24) << np.uint64(24)) | np.arange(len(grams), dtype=np.uint64)
     size = 1
     while size * 2 <= width:
         least = np.minimum(least[:len(least) - size], least[size:])
         size *= 2
     least = np.minimum(least[:n], least[width - size:width - size + n])
     anchor = (least & np.uint64((1 << 24) - 1)).astype(np.int64)
-    cut = np.flatnonzero(np.diff(anchor)) + 1
+    left = anchor - np.arange(n) >= SIDE
+    cut = np.flatnonzero((np.diff(anchor) != 0) | (left[1:] != left[:-1])) + 1
     first, last = np.r_[0, cut], np.r_[cut, n] - 1
     at = anchor[first]
     shape = ((last - first) * 256 + at - first).astype(np.uint64)
     run = _mixed(_mixed(whole[first] * _RANDOM[281] + whole[last]) + shape * _RANDOM[282])
-    return first, last, grams[at].view(np.int64), run.view(np.int64)
+    return first, last, shared[at - np.where(left[first], SIDE, 0)].view(np.int64), run.view(np.int64)
 
 
 def _parts(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -79,10 +87,10 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, text in zip(batch.column(0), batch.column(1), strict=True):
             data = np.frombuffer(text.as_buffer() or b"", np.uint8)
             for at, part in _parts(data):
-                first, last, anchor, run = runs(part)
+                first, last, shared, run = runs(part)
                 yield pa.RecordBatch.from_arrays([pa.array([key.as_py()] * len(first), pa.binary()), pa.array(first + at),
-                                                  pa.array(last + at), pa.array(anchor), pa.array(run)],
-                                                 ["key", "first", "last", "anchor", "run"])
+                                                  pa.array(last + at), pa.array(shared), pa.array(run)],
+                                                 ["key", "first", "last", "shared", "run"])
 
 
 def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +104,7 @@ def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 wanted[r["last"] + 1] -= 1
             wanted = np.cumsum(wanted) > 0
             for at, part in _parts(data):
-                _, whole = string_hashes(part)
+                (whole,) = string_hashes(part, LENGTH)
                 here = np.flatnonzero(wanted[at:at + len(whole)])
                 yield pa.RecordBatch.from_arrays([pa.array([key.as_py()] * len(here), pa.binary()), pa.array(here + at),
                                                   pa.array(whole[here].view(np.int64))], ["key", "first", "string"])
@@ -140,10 +148,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     docs = docs.select(F.col("doc_id").cast("long"), F.unhex(F.md5(data)).alias("key"), data.alias("data"))
     found = scratch.table(docs.where(F.length("data") >= LENGTH).select("key", "data").mapInArrow(
-        _runs, "key binary, first long, last long, anchor long, run long"), "runs")
-    kinds = found.groupBy("anchor", "run").agg(F.count("*").alias("n"), F.min(F.struct("key", "first")).alias("one"))
-    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("total")).where("total > 1")
-    again = scratch.table(found.join(kinds.join(anchors, "anchor").drop("total"), ["anchor", "run"]), "again")
+        _runs, "key binary, first long, last long, shared long, run long"), "runs")
+    repeated = scratch.table(found.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").select("shared"), "shared")
+    some = scratch.table(found.join(repeated, "shared", "left_semi"), "candidates")
+    scratch.drop("runs")
+    runs_of = scratch.table(some.groupBy("shared", "run").agg(F.count("*").alias("n"), F.min(F.struct("key", "first")).alias("one")), "kinds")
+    kinds = runs_of.groupBy("shared").agg(F.count("*").alias("kinds"))
+    again = scratch.table(some.join(runs_of.join(kinds, "shared"), ["shared", "run"]), "again")
+    scratch.drop("candidates")
     # A run that occurs again may still be where another run's strings recur;
     # one copy of it stands for all.
     unclear = again.where((F.col("n") == 1) | ((F.col("kinds") > 1) & (F.col("one") == F.struct("key", "first"))))
@@ -153,7 +165,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
     single = strings.join(twice, "string").select("key", "first", F.col("first").alias("last"))
     spans = again.where("n > 1").select("key", "first", "last").distinct().union(single)
-    spans = spans.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    spans = scratch.table(spans.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "spans")
+    scratch.drop("strings")
     return docs.join(spans, "key", "left").select("doc_id", "data", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary, "
               "spans array<struct<start: long, end: long>>")

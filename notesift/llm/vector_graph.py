@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from notesift.llm.common import Scratch, bounded_sample, components, forest
 
 #: Vectors per cell aimed at, and the most that one task holds of one side.
-CELL, BLOCK = 1_000, 2_000
+CELL, BLOCK = 700, 1_000
 SAMPLE, MOST_CELLS = 20_000, 4_000
 OVERLAPS = (3, 6, 12)
 CLUSTER, NEIGHBOURS, SLACK = 250, 12, 1.2
 BEAM = 8
 AUDITED, RECALL = 200, 0.95
-PAIRS_AT_ONCE = 100_000
+PAIRS_AT_ONCE = 1_000_000
 
 
 def centroids(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -104,8 +104,9 @@ def search(x: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
         if not len(q):
             break
         open_[q, node] = False
-        for at in range(0, len(q), PAIRS_AT_ONCE):
-            part = slice(at, at + PAIRS_AT_ONCE)
+        step = max(1, PAIRS_AT_ONCE // graph.shape[1])
+        for at in range(0, len(q), step):
+            part = slice(at, at + step)
             visit(np.repeat(q[part], graph.shape[1]), graph[node[part]].ravel())
     found = near >= least - 1e-5
     q, node = np.nonzero(np.triu(found | found.T, 1))
