@@ -187,10 +187,13 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents in which any item is found."""
-    for index in _indexes(items):
+    def holds(index: ItemIndex):
         @F.pandas_udf("boolean")
-        def leaks(text: pd.Series, index=index) -> pd.Series:
-            return text.map(lambda t: bool(index.leaks(t)))
+        def leaks(text: pd.Series) -> pd.Series:
+            return pd.Series([bool(index.leaks(t)) for t in text], dtype=bool)
+
+        return leaks(F.col("text").cast("string"))
 
-        docs = docs.where(~leaks(F.col("text").cast("string")))
+    for index in _indexes(items):
+        docs = docs.where(~holds(index))
     return docs

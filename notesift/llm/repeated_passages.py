@@ -77,6 +77,14 @@ def runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
     return first, last, shared[at - np.where(left[first], SIDE, 0)].view(np.int64), run.view(np.int64)
 
 
+def _spans(lists: pa.ListArray) -> Iterator[np.ndarray]:
+    """The (first, last) pairs of each row as an array."""
+    ends, pairs = lists.offsets.to_numpy(), lists.values
+    both = np.stack([pairs.field(0).to_numpy(zero_copy_only=False), pairs.field(1).to_numpy(zero_copy_only=False)], axis=1)
+    for a, b in zip(ends[:-1], ends[1:], strict=True):
+        yield both[a:b].astype(np.int64)
+
+
 def _parts(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     for at in range(0, max(0, len(data) - LENGTH + 1), PART):
         yield at, data[at:at + PART + LENGTH - 1]
@@ -96,12 +104,11 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hash of each string in the runs listed with a text."""
     for batch in batches:
-        for key, text, listed in zip(*batch.columns, strict=True):
+        for key, text, listed in zip(batch.column(0), batch.column(1), _spans(batch.column(2)), strict=True):
             data = np.frombuffer(text.as_buffer(), np.uint8)
             wanted = np.zeros(len(data) + 1, np.int64)
-            for r in listed.as_py():
-                wanted[r["first"]] += 1
-                wanted[r["last"] + 1] -= 1
+            np.add.at(wanted, listed[:, 0], 1)
+            np.add.at(wanted, listed[:, 1] + 1, -1)
             wanted = np.cumsum(wanted) > 0
             for at, part in _parts(data):
                 (whole,) = string_hashes(part, LENGTH)
@@ -112,26 +119,27 @@ def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for text, listed in zip(batch.column(1), batch.column(2), strict=True):
+        rows, removed = [], [np.zeros((0, 2), np.int64)]
+        for text, spans in zip(batch.column(1), _spans(batch.column(2)), strict=True):
             data = np.frombuffer(text.as_buffer() or b"", np.uint8)
             depth = np.zeros(len(data) + 1, np.int32)
-            spans = np.array([(s["first"], s["last"]) for s in listed.as_py() or []], np.int64).reshape(-1, 2)
             np.add.at(depth, spans[:, 0], 1)
             np.add.at(depth, spans[:, 1] + LENGTH, -1)
             gone = np.cumsum(depth[:-1]) > 0
             kept = data[~gone].tobytes()
             edges = np.flatnonzero(np.diff(np.r_[False, gone, False])).reshape(-1, 2)
-            rows.append((len(data), int(gone.sum()), len(edges), hashlib.sha256(kept).hexdigest(), kept,
-                         [{"start": int(a), "end": int(b)} for a, b in edges]))
+            rows.append((len(data), int(gone.sum()), len(edges), hashlib.sha256(kept).hexdigest(), kept))
+            removed.append(edges)
         if rows:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _CUT_TYPES, strict=True))], names=_CUT_NAMES)
+            edges = np.concatenate(removed)
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([len(e) for e in removed]), pa.int32()),
+                                             pa.StructArray.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], ["start", "end"]))
+            counted = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _CUT_TYPES, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *counted, lists], names=_CUT_NAMES)
 
 
 _CUT_NAMES = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept", "spans"]
-_CUT_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary(),
-              pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))]
+_CUT_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -164,8 +172,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     strings = scratch.table(texts.select("key", "data", "listed").mapInArrow(_strings, "key binary, first long, string long"), "strings")
     twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
     single = strings.join(twice, "string").select("key", "first", F.col("first").alias("last"))
-    spans = again.where("n > 1").select("key", "first", "last").distinct().union(single)
-    spans = scratch.table(spans.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "spans")
+    spans = again.where("n > 1").select("key", "first", "last").union(single)
+    spans = scratch.table(spans.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans")), "spans")
     scratch.drop("strings")
     return docs.join(spans, "key", "left").select("doc_id", "data", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary, "
