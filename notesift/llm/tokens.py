@@ -10,9 +10,10 @@ import os
 import struct
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import islice
 
 ID_BYTES = 4
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000
 PIECE_CHARS = 1_000_000
 
 
@@ -43,26 +44,23 @@ def word_encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
         # A letter or digit and one full stop or comma are always separate
         # tokens, so "word," is encoded as "word" and ",".
         stems = {w: w[:-1] for w in words if len(w) > 1 and w[-1:] in b".," and w[-2:-1].isalnum()}
-        wanted = {stems.get(w, w) for w in words} | {w[-1:] for w in stems}
-        new = [w for w in wanted if w not in known]
+        new = list((words.difference(stems) | set(stems.values()) | {b".", b","}).difference(known))
         for word, found in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
             known[word] = struct.pack(f"<{len(found)}I", *found.ids)
         for word, stem in stems.items():
             known[word] = known[stem] + known[word[-1:]]
 
     def piece(text: str) -> bytes:
-        if len(known) > KEPT_WORDS:
-            known.clear()
-            known[b""] = b""
+        if len(known) > KEPT_WORDS:  # the first half has the most frequent words
+            for word in list(islice(reversed(known), KEPT_WORDS // 2)):
+                del known[word]
         plain = text.encode()
         if b"<|" not in plain:  # special tokens are written in one case only
             plain = plain.lower()
         words = plain.replace(b"\n", b" ").split(b" ")
-        found = list(map(known.get, words))
-        if None in found:
-            learn({w for w, ids in zip(words, found, strict=True) if ids is None})
-            found = list(map(known.get, words))
-        return b"".join(found)
+        if new := set(words).difference(known):
+            learn(new)
+        return b"".join(map(known.__getitem__, words))
 
     def encode(text: str | None) -> bytes:
         if not text:
