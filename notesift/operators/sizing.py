@@ -18,24 +18,12 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-_KNOWN_SIZES: dict[int, int] = {}
-_MAX_REMEMBERED = 4096
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                        persist: bool = False) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
-    Sizes are remembered per plan (its semantic hash), so a fixed lookup
-    table used by many steps of a run is counted once.  A stale size can only
-    change the join strategy, never the result."""
+    The rows are counted each time, since a table may have grown under the
+    same path."""
     if persist:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    key = df.semanticHash()
-    n = _KNOWN_SIZES.get(key)
-    if n is None:
-        n = df.count()
-        if len(_KNOWN_SIZES) >= _MAX_REMEMBERED:
-            _KNOWN_SIZES.clear()
-        _KNOWN_SIZES[key] = n
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -17,6 +17,8 @@ registry is not changed by a run, days are independent.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import warnings
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -72,6 +74,19 @@ def run_paths(spark: SparkSession, job: str, data_dir: str, out_dir: str | None)
     return RunPaths(out_dir or job_dir(spark, job, data_dir))
 
 
+log = logging.getLogger(__name__)
+
+CLASSIFIED_SCHEMA = T.StructType([*tb.STAGING_SCHEMA.fields, T.StructField("clean_status", T.StringType()),
+                                  T.StructField("margin", T.DoubleType()), T.StructField("predicted_label", T.IntegerType())])
+
+
+def with_empty_texts(classified: DataFrame) -> DataFrame:
+    """Undo that CSV reads '' as NULL: a cleaned text is '' exactly when no key
+    sentence was found."""
+    text = F.when(F.col("clean_status") == "no_key_sentence", F.coalesce("text", F.lit(""))).otherwise(F.col("text"))
+    return classified.withColumn("text", text)
+
+
 # -- plans ------------------------------------------------------------------
 
 def ingest(raw: DataFrame, as_of) -> DataFrame:
@@ -166,7 +181,7 @@ def run_select(staging: DataFrame, registry: DataFrame, as_of,
 def run_classify(new_rows: DataFrame, n_new: int, model: TermModel, lexicon, abbreviations,
                  as_of, paths: RunPaths, preset=None) -> tuple[DataFrame, dict]:
     """Clean and score the day's new rows, writing processed and classified
-    batches.  An empty input raises ``EmptyStageError`` before anything is
+    batches, and return the latter as written.  An empty input raises ``EmptyStageError`` before anything is
     written for the classified stage."""
     processed, classified = classify(new_rows, model, lexicon, abbreviations, preset)
     processed = processed.persist(StorageLevel.MEMORY_AND_DISK)
@@ -174,10 +189,10 @@ def run_classify(new_rows: DataFrame, n_new: int, model: TermModel, lexicon, abb
     bt.warn_if_empty("processed", n_processed, as_of)
     if n_new == 0:
         raise bt.EmptyStageError(f"no new notes to classify for {sel.as_date(as_of)}")
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     n_classified = bt.write_batch(classified, paths.classified, as_of)
     processed.unpersist()
-    return classified, {"processed": n_processed, "classified": n_classified}
+    written = bt.read_day(new_rows.sparkSession, paths.classified, as_of, CLASSIFIED_SCHEMA)
+    return with_empty_texts(written).select(*CLASSIFIED_COLUMNS), {"processed": n_processed, "classified": n_classified}
 
 
 def _dictionaries(spark: SparkSession, data_dir: str):
@@ -197,14 +212,16 @@ def daily_ingest(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 def select_new_notes(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                      out_dir: str | None = None) -> DataFrame:
     """Ingest, then keep recent revisions unknown to the registry, writing
-    the day's filtered batch."""
+    the day's filtered batch.  The rows returned are read from that batch, so
+    they stay the same when another day runs."""
     raw, registry = _inputs(spark, data_dir)
     paths = run_paths(spark, "select_new_notes", data_dir, out_dir)
     staging, n_ingest = run_ingest(spark, raw, as_of, paths)
     new, counts = run_select(staging, registry, as_of, paths)
+    new.unpersist()
     bt.record_stage_counts(spark, [("ingest", n_ingest), ("revision", counts["revision"]),
                                    ("new", counts["new"])], paths.counts, as_of)
-    return new
+    return bt.read_day(spark, paths.filtered, as_of)
 
 
 def new_note_key_sentences(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -227,6 +244,7 @@ def _daily(spark: SparkSession, data_dir: str, as_of, model: TermModel, job: str
         classified, more = run_classify(new, counts["new"], model, lexicon, abbreviations, as_of, paths,
                                         preset)
     except bt.EmptyStageError as err:
+        new.unpersist()
         stage_rows += [("processed", 0), ("classified", 0)]
         bt.record_stage_counts(spark, stage_rows, paths.counts, as_of)
         return None, stage_rows, err
@@ -271,14 +289,18 @@ def check_non_empty(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                     raise_on_error: bool = False) -> DataFrame:
     """Stage counts with a status: 'ok', or for an empty stage 'warning'
     before classification and 'error' at it.  With ``raise_on_error`` an
-    error status raises after the rows are built; otherwise the returned rows
-    carry the failure for the caller to act on."""
+    error status raises after the rows are built; otherwise it is logged and
+    warned about."""
     counts = stage_counts(spark, data_dir, as_of, model_version, out_dir)
     checked = counts.withColumn(
         "status", F.when(F.col("n_rows") > 0, "ok")
         .when(F.col("stage").isin(*bt.ERROR_WHEN_EMPTY), "error").otherwise("warning"))
-    if raise_on_error and checked.filter(F.col("status") == "error").limit(1).count():
-        raise bt.EmptyStageError(f"classification input is empty for {sel.as_date(as_of)}")
+    if checked.filter(F.col("status") == "error").limit(1).count():
+        said = f"classification input is empty for {sel.as_date(as_of)}"
+        if raise_on_error:
+            raise bt.EmptyStageError(said)
+        log.error(said)
+        warnings.warn(said, RuntimeWarning, stacklevel=2)
     return checked
 
 
@@ -386,19 +408,28 @@ def _write_days(df: DataFrame, root: str) -> None:
      .options(**bt.CSV_OPTIONS).partitionBy("batch_date").csv(root))
 
 
-def _day_chunks(first: dt.date, last: dt.date, chunk_days: int):
-    day = first
-    while day <= last:
-        end = min(last, day + dt.timedelta(days=chunk_days - 1))
-        yield day, end
-        day = end + dt.timedelta(days=1)
+def _missing_chunks(spark: SparkSession, counts_root: str, first: dt.date, last: dt.date, chunk_days: int):
+    """Runs of at most ``chunk_days`` days of the range that are not complete."""
+    done = set()
+    if bt.path_exists(spark, counts_root):
+        done = {r[0] for r in spark.read.parquet(counts_root).select("as_of").distinct().collect()}
+    chunk: list[dt.date] = []
+    for n in range((last - first).days + 1):
+        day = first + dt.timedelta(days=n)
+        if chunk and (day in done or len(chunk) == chunk_days):
+            yield chunk[0], chunk[-1]
+            chunk = []
+        if day not in done:
+            chunk.append(day)
+    if chunk:
+        yield chunk[0], chunk[-1]
 
 
-def _completed_chunks(spark: SparkSession, counts_root: str) -> set:
-    if not bt.path_exists(spark, counts_root):
-        return set()
-    done = spark.read.parquet(counts_root).select("chunk_first").distinct().collect()
-    return {r[0] for r in done}
+def _clear_days(spark: SparkSession, df: DataFrame, root: str, days: list[dt.date]) -> None:
+    """Replace days that an earlier, unfinished run wrote and that now are empty."""
+    for day in days:
+        if bt.path_exists(spark, bt.day_path(root, day)):
+            bt.write_batch(spark.createDataFrame([], df.schema), root, day)
 
 
 def backfill(spark: SparkSession, raw: DataFrame, registry: DataFrame, model: TermModel, lexicon,
@@ -406,14 +437,11 @@ def backfill(spark: SparkSession, raw: DataFrame, registry: DataFrame, model: Te
     """Rebuild the daily batches of a range, a chunk of days per plan.
 
     A chunk writes its filtered, processed and classified days (replacing
-    those days), then its per-day stage counts, which mark it complete; a
-    restart skips complete chunks and redoes the rest.  Returns the review
+    those days, empty ones too), then the stage counts of each day, which mark
+    it complete; a restart skips complete days and redoes the rest.  Returns the review
     rows of the whole range read back from the classified batches."""
     first, last = sel.as_date(first_as_of), sel.as_date(last_as_of)
-    done = _completed_chunks(spark, paths.counts)
-    for c_first, c_last in _day_chunks(first, last, chunk_days):
-        if c_first in done:
-            continue
+    for c_first, c_last in _missing_chunks(spark, paths.counts, first, last, chunk_days):
         flagged = flag_range(raw, c_first, c_last).persist(StorageLevel.MEMORY_AND_DISK)
         new = new_in_range(flagged, registry).persist(StorageLevel.MEMORY_AND_DISK)
         dated = new.withColumnRenamed("as_of", "batch_date")
@@ -422,6 +450,11 @@ def backfill(spark: SparkSession, raw: DataFrame, registry: DataFrame, model: Te
         processed = processed.persist(StorageLevel.MEMORY_AND_DISK)
         _write_days(processed, paths.processed)
         _write_days(classified, paths.classified)
+        some = {r[0] for r in new.select("as_of").distinct().collect()}
+        empty = [d for n in range((c_last - c_first).days + 1) if (d := c_first + dt.timedelta(days=n)) not in some]
+        for written, root in ((new.select(*STAGING_COLUMNS), paths.filtered), (processed.drop("batch_date"), paths.processed),
+                              (classified.drop("batch_date"), paths.classified)):
+            _clear_days(spark, written, root, empty)
         volumes = volumes_from(spark, flagged, new, c_first, c_last)
         per_day = processed.groupBy(F.col("batch_date").alias("as_of")).agg(F.count(F.lit(1)).alias("n"))
         later = calendar(spark, c_first, c_last).join(per_day, "as_of", "left").select(
@@ -430,19 +463,15 @@ def backfill(spark: SparkSession, raw: DataFrame, registry: DataFrame, model: Te
                                         for s in ("processed", "classified")])))
         later = later.withColumn("status", F.when(F.col("n_rows") > 0, "ok")
                                  .when(F.col("stage") == "classified", "error").otherwise("warning"))
-        (volumes.unionByName(later).withColumn("chunk_first", _date_lit(c_first))
+        (volumes.unionByName(later).coalesce(1)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("chunk_first").parquet(paths.counts))
+         .partitionBy("as_of").parquet(paths.counts))
         for cached in (flagged, new, processed):
             cached.unpersist()
-    schema = T.StructType(list(tb.STAGING_SCHEMA.fields) + [
-        T.StructField("clean_status", T.StringType()), T.StructField("margin", T.DoubleType()),
-        T.StructField("predicted_label", T.IntegerType()), T.StructField("batch_date", T.DateType())])
+    schema = T.StructType([*CLASSIFIED_SCHEMA.fields, T.StructField("batch_date", T.DateType())])
     back = spark.read.options(**bt.CSV_READ_OPTIONS).schema(schema).csv(paths.classified)
     back = back.filter((F.col("batch_date") >= _date_lit(first)) & (F.col("batch_date") <= _date_lit(last)))
-    # A cleaned text is '' exactly when no key sentence was found; CSV reads '' back as NULL.
-    text = F.when(F.col("clean_status") == "no_key_sentence", F.coalesce("text", F.lit(""))).otherwise(F.col("text"))
-    return back.withColumn("text", text).select("batch_date", *CLASSIFIED_COLUMNS)
+    return with_empty_texts(back).select("batch_date", *CLASSIFIED_COLUMNS)
 
 
 def backfill_daily_reviews(spark: SparkSession, data_dir: str, first_as_of=FIRST_AS_OF,
@@ -452,7 +481,8 @@ def backfill_daily_reviews(spark: SparkSession, data_dir: str, first_as_of=FIRST
     raw, registry = _inputs(spark, data_dir)
     lexicon, abbreviations = _dictionaries(spark, data_dir)
     model = deployed_model(tb.model_terms(spark, data_dir), model_version)
-    paths = run_paths(spark, "backfill_daily_reviews", data_dir, out_dir)
+    root = run_paths(spark, "backfill_daily_reviews", data_dir, out_dir).root
+    paths = RunPaths(f"{root}/model-{model_version}")
     return backfill(spark, raw, registry, model, lexicon, abbreviations, first_as_of, last_as_of, paths,
                     chunk_days)
 
