@@ -163,7 +163,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     runs_of = scratch.table(some.groupBy("shared", "run").agg(F.count("*").alias("n"), F.min(F.struct("key", "first")).alias("one")), "kinds")
     kinds = runs_of.groupBy("shared").agg(F.count("*").alias("kinds"))
     again = scratch.table(some.join(runs_of.join(kinds, "shared"), ["shared", "run"]), "again")
-    scratch.drop("candidates")
+    for name in ("candidates", "kinds", "shared"):
+        scratch.drop(name)
     # A run that occurs again may still be where another run's strings recur;
     # one copy of it stands for all.
     unclear = again.where((F.col("n") == 1) | ((F.col("kinds") > 1) & (F.col("one") == F.struct("key", "first"))))
@@ -171,10 +172,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select("key", "data").join(listed, "key").dropDuplicates(["key"])
     strings = scratch.table(texts.select("key", "data", "listed").mapInArrow(_strings, "key binary, first long, string long"), "strings")
     twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    single = strings.join(twice, "string").select("key", "first", F.col("first").alias("last"))
+    single = scratch.table(strings.join(twice, "string").select("key", "first", F.col("first").alias("last")), "single")
+    scratch.drop("strings")
     spans = again.where("n > 1").select("key", "first", "last").union(single)
     spans = scratch.table(spans.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans")), "spans")
-    scratch.drop("strings")
+    scratch.drop("again")
     return docs.join(spans, "key", "left").select("doc_id", "data", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary, "
               "spans array<struct<start: long, end: long>>")
