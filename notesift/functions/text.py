@@ -12,8 +12,6 @@ the caller has already materialised (see ``ngrams``).
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -181,8 +179,3 @@ def explode_values(df, keep, array_expr: Column, alias: str):
     outer form plus a NULL filter on the generated column avoids that."""
     return (df.select(*keep, F.explode_outer(array_expr).alias(alias))
             .filter(F.col(alias).isNotNull()))
-
-
-def regex_escape(text: str) -> str:
-    """Escape a literal for a Java regular expression."""
-    return re.sub(r"([\\.^$|?*+()\[\]{}])", r"\\\1", text)

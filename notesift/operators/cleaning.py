@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import text as tx
 from ..presets import NGRAM_RANGE, keywords as resolve_keywords
-from .dictionaries import correct_spelling, expand_abbreviations
+from .dictionaries import TEXT_KEY, correct_spelling, expand_abbreviations, with_text_key
 
 
 def split_sentences(df: DataFrame, text_col: str = "text", abbreviations=(),
@@ -47,21 +47,29 @@ def clean_for_scoring(df: DataFrame, text_col: str = "text", key_cols=None,
 
     ``clean_text`` = mask(normalize(expand(correct(key sentences)))); the
     dictionary steps are skipped when their table is not given.  ``key_cols``
-    identify rows uniquely; without them the key-sentence text itself is the
-    key, which is right because every step is a function of that text alone
-    (repeated texts are then corrected once).  ``clean_status`` is
+    identify rows uniquely; without them each distinct key-sentence text is
+    corrected once and joined back by its digest.  ``clean_status`` is
     'null_text', 'no_key_sentence' or 'ok'.  The input text column is kept."""
     key_text, work = "_key_text", "_work_text"
     out = df.withColumn(key_text, tx.key_sentences(text_col, resolve_keywords(preset), sentence_guard))
-    out = out.withColumn(work, F.col(key_text))
-    # The key stays the uncorrected key text, so both dictionary steps join on
-    # the same key and the second reuses the first one's partitioning.
-    keys = list(key_cols) if key_cols else [key_text]
-    if lexicon is not None:
-        out = correct_spelling(out, lexicon, abbreviations, text_col=work, key_cols=keys,
-                               out_col=work, max_distance=max_distance)
-    if abbreviations is not None:
-        out = expand_abbreviations(out, abbreviations, text_col=work, key_cols=keys, out_col=work)
+
+    def with_dictionaries(texts: DataFrame, keys) -> DataFrame:
+        # Both steps join on the same key, so the second reuses the first one's partitioning.
+        texts = texts.withColumn(work, F.col(key_text))
+        if lexicon is not None:
+            texts = correct_spelling(texts, lexicon, abbreviations, text_col=work, key_cols=keys,
+                                     out_col=work, max_distance=max_distance)
+        if abbreviations is not None:
+            texts = expand_abbreviations(texts, abbreviations, text_col=work, key_cols=keys, out_col=work)
+        return texts
+
+    if key_cols or (lexicon is None and abbreviations is None):
+        out = with_dictionaries(out, list(key_cols or ()))
+    else:
+        out = with_text_key(out, key_text)
+        texts = out.filter(F.length(key_text) > 0).select(TEXT_KEY, key_text).dropDuplicates([TEXT_KEY])
+        corrected = with_dictionaries(texts, [TEXT_KEY]).select(TEXT_KEY, work)
+        out = out.join(corrected, TEXT_KEY, "left").withColumn(work, F.coalesce(work, key_text)).drop(TEXT_KEY)
     out = out.withColumn(out_col, tx.mask_numbers(tx.normalize(work))).drop(key_text, work)
     status = (F.when(F.col(text_col).isNull(), F.lit("null_text"))
               .when(F.col(out_col) == "", F.lit("no_key_sentence"))

@@ -14,10 +14,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..presets import NGRAM_RANGE, SCORING_KEYWORDS, default_stop_words
 from .cleaning import clean_for_scoring, text_to_terms
+from .dictionaries import TEXT_KEY, with_text_key
 from .features import linear_margin, tfidf, with_prediction
 
 SETTINGS_FILE = "settings"
@@ -82,14 +82,15 @@ class TermModel:
     def score_clean_text(self, df: DataFrame, clean_col: str = "clean_text") -> DataFrame:
         """Adds margin, probability and predicted_label to rows of cleaned text.
 
-        Each distinct text is scored once and joined back, so repeated rows
-        and notes that share a text cost nothing extra.  NULL text scores
-        the intercept."""
-        texts = df.select(clean_col).filter(F.col(clean_col).isNotNull()).distinct()
-        scored = self.margins(texts, [clean_col], clean_col)
-        out = df.join(scored, [clean_col], "left").withColumn(
+        Each distinct text is scored once and joined back by its digest, so
+        repeated rows and notes that share a text cost nothing extra.  NULL
+        and '' score the intercept."""
+        keyed = with_text_key(df, clean_col)
+        texts = keyed.filter(F.length(clean_col) > 0).select(TEXT_KEY, clean_col).dropDuplicates([TEXT_KEY])
+        scored = self.margins(texts, [TEXT_KEY], clean_col)
+        out = keyed.join(scored, TEXT_KEY, "left").withColumn(
             "margin", F.coalesce(F.col("margin"), F.lit(float(self.intercept))))
-        return with_prediction(out)
+        return with_prediction(out.drop(TEXT_KEY))
 
     def clean(self, df: DataFrame, text_col: str = "text", lexicon=None, abbreviations=None,
               key_cols=None) -> DataFrame:
@@ -108,10 +109,3 @@ def deployed_model(model_terms: DataFrame, model_version: int = 2) -> TermModel:
 
 def model_versions(model_terms: DataFrame) -> list[int]:
     return [r[0] for r in model_terms.select("model_version").distinct().orderBy("model_version").collect()]
-
-
-TERM_SCHEMA = T.StructType([
-    T.StructField("term", T.StringType()),
-    T.StructField("idf", T.DoubleType()),
-    T.StructField("coef", T.DoubleType()),
-])

@@ -22,11 +22,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import text as tx
 from .sizing import broadcast_if_small
 
 MIN_CORRECTED_LENGTH = 4
+TEXT_KEY = "_text_key"
+
+
+def with_text_key(df: DataFrame, text_col: str) -> DataFrame:
+    """Adds a fixed-width join key, equal for rows with equal text.
+
+    NULL and '' have nothing to look up, so those rows get keys that no text
+    has, spread by their other values: however many there are, no join gathers
+    them in one task."""
+    others = [f.name for f in df.schema if f.name != text_col and isinstance(f.dataType, T.AtomicType)]
+    spread = F.xxhash64(*others).cast("string") if others else F.lit("")
+    return df.withColumn(TEXT_KEY, F.when(F.length(text_col) > 0, F.sha2(text_col, 256)).otherwise(spread))
 
 
 def deletion_variants(word: Column, max_deletions: int) -> Column:
@@ -83,9 +96,11 @@ def replace_tokens(df: DataFrame, mapping: DataFrame, text_col: str, key_cols,
                    out_col: str | None = None, min_length: int = 1) -> DataFrame:
     """Replace whole alphabetic tokens found in ``mapping(token, replacement)``.
 
-    ``key_cols`` must identify a text (the text column itself is a valid
-    key).  One pass: replacements are not looked up again."""
+    ``key_cols`` must identify a text; without them a digest of the text does.
+    One pass: replacements are not looked up again."""
     out_col = out_col or text_col
+    if not key_cols:
+        return replace_tokens(with_text_key(df, text_col), mapping, text_col, [TEXT_KEY], out_col, min_length).drop(TEXT_KEY)
     keys = list(key_cols)
     hits_col, map_col = "_token", "_token_map"
     candidates = tx.explode_values(df, keys, F.array_distinct(tx.alpha_tokens(text_col, min_length)), hits_col)
@@ -105,12 +120,11 @@ def correct_spelling(df: DataFrame, lexicon: DataFrame, abbreviations: DataFrame
                      max_distance: int = 1) -> DataFrame:
     """Correct misspelt words of ``text_col`` against ``lexicon(word, freq)``;
     see ``spelling_corrections`` for the rule.  NULL stays NULL."""
-    keys = list(key_cols) if key_cols else [text_col]
     tokens = tx.explode_values(df, [], F.array_distinct(tx.alpha_tokens(text_col, MIN_CORRECTED_LENGTH)),
                                "token")
     corrections = spelling_corrections(tokens, lexicon, abbreviations, max_distance)
     mapping = corrections.select("token", F.col("correction").alias("replacement"))
-    return replace_tokens(df, mapping, text_col, keys, out_col, MIN_CORRECTED_LENGTH)
+    return replace_tokens(df, mapping, text_col, key_cols, out_col, MIN_CORRECTED_LENGTH)
 
 
 def expand_abbreviations(df: DataFrame, abbreviations: DataFrame, text_col: str = "text",
@@ -118,7 +132,6 @@ def expand_abbreviations(df: DataFrame, abbreviations: DataFrame, text_col: str
     """Replace tokens equal (case included) to an abbreviation by its
     expansion, in one pass.  Entries with characters other than letters
     (such as 's/p') can never equal a token and never match."""
-    keys = list(key_cols) if key_cols else [text_col]
     mapping = (abbreviations.filter(F.col("abbreviation").rlike("^[A-Za-z]+$"))
                .select(F.col("abbreviation").alias("token"), F.col("expansion").alias("replacement")))
-    return replace_tokens(df, mapping, text_col, keys, out_col)
+    return replace_tokens(df, mapping, text_col, key_cols, out_col)

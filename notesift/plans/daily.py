@@ -126,24 +126,6 @@ def _date_lit(value) -> F.Column:
     return F.lit(sel.as_date(value).isoformat()).cast("date")
 
 
-def ingest_range(raw: DataFrame, first_as_of, last_as_of) -> DataFrame:
-    """Staging rows of every day in [first, last] with their ``as_of`` (the
-    day after creation)."""
-    staged = tb.project_documents(raw)
-    first, last = sel.as_date(first_as_of), sel.as_date(last_as_of)
-    start = sel._day_start(staged, "doc_date", first - dt.timedelta(days=1))
-    end = sel._day_start(staged, "doc_date", last)
-    staged = staged.filter((F.col("doc_date") >= start) & (F.col("doc_date") < end))
-    staged = sel.filter_ingest_keywords(staged)
-    return staged.withColumn("as_of", F.date_add(F.to_date("doc_date"), 1))
-
-
-def revised_recently_range(staging: DataFrame) -> DataFrame:
-    """The revision filter against each row's own ``as_of``."""
-    bound = F.date_sub(F.col("as_of"), REVISION_WINDOW_DAYS).cast("timestamp")
-    return staging.filter(F.col("revision_date") >= bound)
-
-
 def calendar(spark: SparkSession, first_as_of, last_as_of, name: str = "as_of") -> DataFrame:
     """One row per day of the range (generated, one partition per few days)."""
     first, last = sel.as_date(first_as_of), sel.as_date(last_as_of)
@@ -153,9 +135,9 @@ def calendar(spark: SparkSession, first_as_of, last_as_of, name: str = "as_of")
 
 # -- jobs over a data folder ------------------------------------------------
 
-def _inputs(spark: SparkSession, data_dir: str):
+def _inputs(spark: SparkSession, data_dir: str, registry: DataFrame | None = None):
     prepare_session(spark)
-    return tb.raw_notes(spark, data_dir), tb.registry(spark, data_dir)
+    return tb.raw_notes(spark, data_dir), tb.registry(spark, data_dir) if registry is None else registry
 
 
 def run_ingest(spark: SparkSession, raw: DataFrame, as_of, paths: RunPaths) -> tuple[DataFrame, int]:
@@ -210,11 +192,11 @@ def daily_ingest(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 
 
 def select_new_notes(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-                     out_dir: str | None = None) -> DataFrame:
-    """Ingest, then keep recent revisions unknown to the registry, writing
-    the day's filtered batch.  The rows returned are read from that batch, so
-    they stay the same when another day runs."""
-    raw, registry = _inputs(spark, data_dir)
+                     out_dir: str | None = None, registry: DataFrame | None = None) -> DataFrame:
+    """Ingest, then keep recent revisions unknown to the registry (by default
+    the folder's own), writing the day's filtered batch.  The rows returned are
+    read from that batch, so they stay the same when another day runs."""
+    raw, registry = _inputs(spark, data_dir, registry)
     paths = run_paths(spark, "select_new_notes", data_dir, out_dir)
     staging, n_ingest = run_ingest(spark, raw, as_of, paths)
     new, counts = run_select(staging, registry, as_of, paths)
@@ -233,8 +215,9 @@ def new_note_key_sentences(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
 
 
 def _daily(spark: SparkSession, data_dir: str, as_of, model: TermModel, job: str,
-           out_dir: str | None, preset=None) -> tuple[DataFrame | None, list, Exception | None]:
-    raw, registry = _inputs(spark, data_dir)
+           out_dir: str | None, preset=None,
+           registry: DataFrame | None = None) -> tuple[DataFrame | None, list, Exception | None]:
+    raw, registry = _inputs(spark, data_dir, registry)
     lexicon, abbreviations = _dictionaries(spark, data_dir)
     paths = run_paths(spark, job, data_dir, out_dir)
     staging, n_ingest = run_ingest(spark, raw, as_of, paths)
@@ -267,10 +250,12 @@ def classify_daily(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 
 
 def daily_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-              model_version: int = DEFAULT_MODEL_VERSION, out_dir: str | None = None) -> DataFrame:
-    """The whole day from raw notes to the review table, every stage written."""
+              model_version: int = DEFAULT_MODEL_VERSION, out_dir: str | None = None,
+              registry: DataFrame | None = None) -> DataFrame:
+    """The whole day from raw notes to the review table, every stage written.
+    ``registry`` replaces the folder's own registry of reviewed notes."""
     model = deployed_model(tb.model_terms(spark, data_dir), model_version)
-    classified, _, err = _daily(spark, data_dir, as_of, model, "daily_run", out_dir)
+    classified, _, err = _daily(spark, data_dir, as_of, model, "daily_run", out_dir, registry=registry)
     if err is not None:
         raise err
     return classified
@@ -353,7 +338,7 @@ STAGES = ("raw", "ingest", "revision", "new")
 
 def flag_range(raw: DataFrame, first_as_of, last_as_of) -> DataFrame:
     """Raw rows created in the range, under staging names, with ``as_of``
-    and the ingest and revision flags."""
+    and the ingest and revision flags.  Only keyword notes keep their text."""
     staged = tb.project_documents(raw)
     first, last = sel.as_date(first_as_of), sel.as_date(last_as_of)
     start = sel._day_start(staged, "doc_date", first - dt.timedelta(days=1))
@@ -362,6 +347,7 @@ def flag_range(raw: DataFrame, first_as_of, last_as_of) -> DataFrame:
                 .withColumn("as_of", F.date_add(F.to_date("doc_date"), 1)))
     flagged = in_range.withColumn("_ingest", sel.keyword_match(F.col("text"), sel.INGEST_SUBSTRINGS,
                                                                sel.INGEST_WORDS))
+    flagged = flagged.withColumn("text", F.when(F.col("_ingest"), F.col("text")))
     return flagged.withColumn("_revision", F.coalesce(F.col("_ingest") & (F.col("revision_date") >= F.date_sub(
         F.col("as_of"), REVISION_WINDOW_DAYS).cast("timestamp")), F.lit(False)))
 

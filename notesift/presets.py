@@ -6,8 +6,6 @@ the raw table; scoring and training choose the sentences worth keeping.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 # Substrings that select a raw note at ingest (matched in the lower-cased text).
 INGEST_SUBSTRINGS = (
     "radiation", "irradiation", "re-irradiation", "radiotherapy", "brachy",
@@ -101,17 +99,3 @@ def default_stop_words() -> list[str]:
 def stop_words_from(base) -> list[str]:
     words = list(dict.fromkeys(list(base) + list(EXTRA_STOP_WORDS)))
     return [w for w in words if w not in KEPT_NEGATIONS]
-
-
-@dataclass(frozen=True)
-class TextSettings:
-    """Everything that turns raw note text into model terms."""
-    keywords: tuple[str, ...] = SCORING_KEYWORDS
-    stop_words: tuple[str, ...] | None = None
-    ngram_range: tuple[int, int] = NGRAM_RANGE
-    abbreviations_guard: tuple[str, ...] = field(default=())
-
-    def resolved_stop_words(self) -> list[str]:
-        if self.stop_words is None:
-            return default_stop_words()
-        return list(self.stop_words)

@@ -31,13 +31,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def scan_table(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    """A catalog table by name (``fmt='table'``), or a file source by path."""
-    if fmt == "table":
-        return spark.read.table(source)
-    return spark.read.format(fmt).load(source)
-
-
 def project_documents(df: DataFrame, mapping: dict | None = None) -> DataFrame:
     """The five staging columns under their staging names.
 
