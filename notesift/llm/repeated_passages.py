@@ -28,6 +28,8 @@ SIDE = (LENGTH - ANCHOR) // 2
 SHARED = LENGTH - SIDE
 #: Bytes of a text looked at together; positions must fit in 24 bits.
 PART = 4_000_000
+#: Rows found in many short texts leave a task together.
+ROWS_AT_ONCE = 100_000
 
 _RANDOM = np.random.default_rng(7).integers(1, 1 << 63, 300, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -90,19 +92,44 @@ def _parts(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield at, data[at:at + PART + LENGTH - 1]
 
 
+def _together(found: Iterable[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Batches of the rows found in several texts, each (key, column, ...)."""
+    texts, rows = [], 0
+
+    def batch() -> pa.RecordBatch:
+        keys, *columns = zip(*texts, strict=True)
+        of = np.repeat(np.arange(len(keys)), [len(c) for c in columns[0]])
+        return pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()).take(pa.array(of)),
+                                           *(pa.array(np.concatenate(c)) for c in columns)], names)
+
+    for text in found:
+        texts.append(text)
+        rows += len(text[1])
+        if rows >= ROWS_AT_ONCE:
+            yield batch()
+            texts, rows = [], 0
+    if texts:
+        yield batch()
+
+
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for key, text in zip(batch.column(0), batch.column(1), strict=True):
-            data = np.frombuffer(text.as_buffer() or b"", np.uint8)
-            for at, part in _parts(data):
-                first, last, shared, run = runs(part)
-                yield pa.RecordBatch.from_arrays([pa.array([key.as_py()] * len(first), pa.binary()), pa.array(first + at),
-                                                  pa.array(last + at), pa.array(shared), pa.array(run)],
-                                                 ["key", "first", "last", "shared", "run"])
+    def found() -> Iterator[tuple]:
+        for batch in batches:
+            for key, text in zip(batch.column(0), batch.column(1), strict=True):
+                data = np.frombuffer(text.as_buffer() or b"", np.uint8)
+                for at, part in _parts(data):
+                    first, last, shared, run = runs(part)
+                    yield key.as_py(), first + at, last + at, shared, run
+
+    return _together(found(), ["key", "first", "last", "shared", "run"])
 
 
 def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hash of each string in the runs listed with a text."""
+    return _together(_listed_strings(batches), ["key", "first", "string"])
+
+
+def _listed_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for key, text, listed in zip(batch.column(0), batch.column(1), _spans(batch.column(2)), strict=True):
             data = np.frombuffer(text.as_buffer(), np.uint8)
@@ -113,8 +140,7 @@ def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for at, part in _parts(data):
                 (whole,) = string_hashes(part, LENGTH)
                 here = np.flatnonzero(wanted[at:at + len(whole)])
-                yield pa.RecordBatch.from_arrays([pa.array([key.as_py()] * len(here), pa.binary()), pa.array(here + at),
-                                                  pa.array(whole[here].view(np.int64))], ["key", "first", "string"])
+                yield key.as_py(), here + at, whole[here].view(np.int64)
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
