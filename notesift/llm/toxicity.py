@@ -34,6 +34,8 @@ _N = len(SYMBOLS)
 
 #: Letters standing alone in a row, with a separator between each two.
 SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!|+€])(?:[ .\-_*·](?:[^\W_]|[@$!|+€])){3,}(?![^\W_])")
+#: Every such run holds this, which is found sooner.
+MAYBE_SPACED = re.compile(r"[ .\-_*·]\S[ .\-_*·]\S[ .\-_*·]")
 EDGE = ".,;:?\"'#%&*()[]{}<>"
 DISGUISED = re.compile(r"[^\W\d_].*[0-9@$!|+€(.\-_*·].*[^\W\d_]|[0-9@$!|+€].*[^\W\d_]{2}|[^\W\d_]{2,}[0-9@$!|+€]|([^\W\d_])\1\1")
 BEGINNINGS = (4, 5, 6, 7)
@@ -116,11 +118,16 @@ class Restorer:
             return [core] if core.isalpha() else re.findall(r"[^\W\d_]+", core)
         return re.findall(r"[^\W\d_]+", self.lm.decode(core))
 
+    def spaced_words(self, text: str) -> list[str]:
+        """The words that are spelled out letter by letter in a lower-case text."""
+        if not MAYBE_SPACED.search(text):
+            return []
+        return [w for span in SPACED.finditer(text) for w in re.findall(r"[^\W\d_]+", self.lm.decode(span.group()))]
+
     def words(self, text: str | None) -> set[str]:
         """The distinct words of the text in lower case, in their restored form."""
         text = (text or "").lower()
-        spaced = [m.group() for m in SPACED.finditer(text)]
-        out: set[str] = set()
+        out = set(self.spaced_words(text))
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
         for raw in set(text.split()):
@@ -128,8 +135,6 @@ class Restorer:
             if found is None:
                 found = self.known[raw] = self.word(raw)
             out.update(found)
-        for span in spaced:
-            out.update(re.findall(r"[^\W\d_]+", self.lm.decode(span)))
         return out
 
 
@@ -140,18 +145,33 @@ class Model:
         self.lm, self.weights, self.bias = lm, weights, bias
 
     def scorer(self):
-        """A function from a text to its score; made inside a task."""
-        restorer, known = Restorer(self.lm), {}
+        """A function from a text to its score; made inside a task.
+
+        Few words have any weight, so those known to have none are left out of
+        a text's words at once.
+        """
+        restorer, weighty, neutral = Restorer(self.lm), {}, set()
+
+        def weights_of(words: Iterable[str]) -> dict[str, float]:
+            weights = {w: sum(self.weights.get(f, 0.0) for f in features(w)) for w in words}
+            return {w: x for w, x in weights.items() if x}
 
         def score(text: str | None) -> float:
-            if len(known) > KEPT_WORDS:
-                known.clear()
-            total = self.bias
-            for word in restorer.words(text):
-                value = known.get(word)
-                if value is None:
-                    value = known[word] = sum(self.weights.get(f, 0.0) for f in features(word))
-                total += value
+            text = (text or "").lower()
+            found = weights_of(restorer.spaced_words(text))
+            if len(neutral) + len(weighty) > KEPT_WORDS:
+                neutral.clear()
+                weighty.clear()
+            for raw in set(text.split()) - neutral:
+                known = weighty.get(raw)
+                if known is None:
+                    known = weights_of(restorer.word(raw))
+                    if known:
+                        weighty[raw] = known
+                    else:
+                        neutral.add(raw)
+                found.update(known)
+            total = self.bias + math.fsum(found.values())
             return 1 / (1 + math.exp(-max(-30.0, min(30.0, total))))
 
         return score
