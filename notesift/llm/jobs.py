@@ -58,8 +58,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic every document is, learned from four fifths of the labels."""
     docs = documents(spark, data_dir).select("doc_id", "text")
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where("toxic is not null").select("doc_id", "toxic")
-    model = toxicity.fit(docs, docs.join(labels.where(~held_out(F.col("doc_id"))), "doc_id"))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    model = toxicity.fit(docs, labels.where(~held_out(F.col("doc_id"))))
     return toxicity.score(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

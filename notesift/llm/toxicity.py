@@ -203,9 +203,15 @@ def fit_weights(docs: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray, p
     return {int(f): float(x) for f, x in zip(seen, w * scale, strict=True) if x}, float(bias)
 
 
-def fit(docs: DataFrame, labelled: DataFrame, per_class: int = PER_CLASS) -> Model:
-    """Learn the language model from all ``docs`` and the weights from
-    ``labelled`` (doc_id, text, toxic): about ``per_class`` rows of each label."""
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Model:
+    """Learn the language model from all ``docs`` (doc_id, text) and the weights
+    from those that ``labels`` (doc_id, toxic) marks: about ``per_class`` of each
+    label.
+
+    Labels are chosen before they meet the texts, so their number is bounded,
+    they can be broadcast, and no text is shuffled.  Null labels and ids are
+    left out; repeated ones count once.
+    """
     lm = fit_language_model(docs)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +220,9 @@ def fit(docs: DataFrame, labelled: DataFrame, per_class: int = PER_CLASS) -> Mod
             found = [np.array([f for w in restorer.words(t.as_py()) for f in features(w)], np.int32).tobytes() for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column(1), batch.column(2)], ["x", "toxic", "weight"])
 
-    rows = (class_sample(labelled, "toxic", per_class).select(F.col("text").cast("string"), F.col("toxic").cast("int"), "weight")
+    labels = labels.select("doc_id", "toxic").where("doc_id is not null and toxic is not null").distinct()
+    chosen = F.broadcast(class_sample(labels, "toxic", per_class))
+    rows = (docs.select("doc_id", "text").join(chosen, "doc_id").select(F.col("text").cast("string"), F.col("toxic").cast("int"), "weight")
             .mapInArrow(run, "x binary, toxic int, weight double").collect())
     weights = fit_weights([np.frombuffer(r.x, np.int32) for r in rows] or [np.zeros(0, np.int32)],
                           np.array([r.toxic for r in rows], int), np.array([r.weight for r in rows]))
