@@ -5,7 +5,9 @@ ones meet.  A task builds flat graphs on overlapping clusters of its cell,
 unites their adjacency lists and searches them from the clusters' medoids: a
 greedy walk to the query's surroundings, then outwards while vectors in range
 turn up.  Links found are verified in double precision, and a brute-force audit
-of some vectors widens the overlap where recall is short.
+of some vectors widens the overlap where recall is short.  Where the widest is
+still short, as in a dense group that scatters over many cells, every vector is
+compared with every other.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ CLUSTER, NEIGHBOURS, SLACK = 250, 12, 1.2
 BEAM = 8
 AUDITED, RECALL = 200, 0.95
 PAIRS_AT_ONCE = 1_000_000
+#: Numbers in a packed block of vectors, and the most files of such blocks.
+PACKED_VALUES, PACKED_FILES = 400_000, 64
 
 
 def centroids(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -77,7 +81,7 @@ def build(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             for j in pruned(distance[np.ix_(np.append(row, i), row)], row):
                 lists[nodes[i]].add(nodes[j])
                 lists[nodes[j]].add(nodes[i])
-    width = max(map(len, lists))
+    width = max(1, *map(len, lists))
     graph = np.array([[*sorted(near), *[i] * (width - len(near))] for i, near in enumerate(lists)], int).reshape(len(x), width)
     return graph, medoids, medoids[member[:, 0]]
 
@@ -171,6 +175,67 @@ def _first_shared(cells: np.ndarray, p: np.ndarray, q: np.ndarray) -> np.ndarray
     return out
 
 
+def _merged(a: np.ndarray, b: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node of the edges ``a[i] - b[i]`` once: node, component, links of ``a``."""
+    node, root = forest(a, b)
+    return node, root, np.bincount(np.searchsorted(node, a), links, len(node)).astype(np.int64)
+
+
+def _compared(x: np.ndarray, y: np.ndarray, ids: np.ndarray, others: np.ndarray, n: np.ndarray, m: np.ndarray,
+              least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All links between the rows of ``x`` and ``y``, as ``_merged`` gives them;
+    those within one block where ``ids`` and ``others`` are the same."""
+    same = np.array_equal(ids, others)
+    links, back = np.zeros(len(x)), np.zeros(len(y))
+    node = np.concatenate([ids, others])
+    label = np.arange(len(node))
+    step = max(1, PAIRS_AT_ONCE // len(y))
+    for at in range(0, len(x), step):
+        p, q = np.nonzero(x[at:at + step] @ y.T >= least)
+        p += at
+        if same:
+            p, q = p[p < q], q[p < q]
+        links += np.bincount(p, m[q], len(x))
+        back += np.bincount(q, n[p], len(y))
+        u, v = label[p], label[len(x) + q]
+        ends, root = forest(u[u != v], v[u != v])
+        to = np.arange(len(node))
+        to[ends] = root
+        label = to[label]
+    links = np.concatenate([links, back])
+    some = links > 0
+    return _merged(node[some], node[label[some]], links[some])
+
+
+def _all_links(classes: DataFrame, scratch: Scratch, count: int, size: int, least: float) -> DataFrame:
+    """What ``_links`` gives, from comparing all pairs of vectors.
+
+    Packed blocks meet in a Cartesian product, which shuffles no copies.
+    """
+    blocks = -(-count * size // PACKED_VALUES)
+
+    def pack(key, pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"i": [key[0]], "ids": [pdf.id.to_numpy().tobytes()], "n": [pdf.n.to_numpy().tobytes()],
+                             "x": [_unit(pdf.embedding, size).tobytes()]})
+
+    packed = scratch.table(
+        classes.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).repartition(min(blocks, PACKED_FILES), "block")
+        .groupBy("block").applyInPandas(pack, "i long, ids binary, n binary, x binary"), "packed")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64)] * 3
+        for batch in batches:
+            for _, ids, n, x, _, others, m, y in zip(*batch.columns, strict=True):
+                ids, n, others, m = (np.frombuffer(c.as_buffer(), np.int64) for c in (ids, n, others, m))
+                x, y = (np.frombuffer(c.as_buffer()).reshape(-1, size) for c in (x, y))
+                found = _compared(x, y, ids, others, n, m, least)
+                held = _merged(*(np.concatenate(c) for c in zip(held, found, strict=True)))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in held], ["a", "b", "links"])
+
+    other = packed.toDF("j", "others", "m", "y")
+    return packed.crossJoin(other).where("i <= j").mapInArrow(run, "a long, b long, links long")
+
+
 def audit(classes: DataFrame, links: DataFrame, size: int, least: float) -> float:
     """The share of the links of some vectors, found by brute force, that
     ``links`` has."""
@@ -220,6 +285,8 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
             result = scratch.table(_links(classes, centers, size, overlap, least), f"links-{overlap}")
             if audit(classes, result, size, least) >= RECALL:
                 break
+        else:
+            result = scratch.table(_all_links(classes, scratch, count, size, least), "links-all")
         found = result.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
         reached = components(result.where("a <> b").select("a", "b"), scratch).withColumnRenamed("node", "id")
         classes = classes.join(found, "id", "left").join(reached, "id", "left").select(

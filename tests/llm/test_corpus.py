@@ -15,6 +15,7 @@ import pytest
 
 from notesift.llm import (chat_snapshots, decontamination, language_id, packing, pseudonyms, repeated_passages,
                           simhash_anchors, token_store, toxicity, vector_graph)
+from notesift.llm.common import forest
 
 DOCS = "doc_id long, text string, component_id string, score string, key int"
 WORDS = [a + b for a in "ka lo mi tu re so va ni pe du".split() for b in "sta rin mol gev bux tad fel".split()]
@@ -193,6 +194,21 @@ def test_embedding_links_equal_brute_force(spark):
         **{1000 + i: (0, 1000 + i, True) for i in range(len(odd))}}
 
 
+def test_dense_group_over_many_cells_keeps_all_links(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "CELL", 4)
+    monkeypatch.setattr(vector_graph, "PACKED_VALUES", 3_000)
+    rng = np.random.default_rng(5)
+    x = np.concatenate([np.eye(16)[:1] + 0.05 * rng.normal(size=(800, 16)), rng.normal(size=(40, 16))])
+    rows = [(i, v.tolist()) for i, v in enumerate([*x, x[0]])]
+    out = vector_graph.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    x = np.concatenate([x, x[:1]])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    node, root = forest(*np.nonzero(near))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in out} == {
+        int(i): (int(near[i].sum()) - 1, int(c)) for i, c in zip(node, root, strict=True)}
+
+
 def test_language_on_held_out_documents(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet").where("lang is not null")
     model = language_id.fit(docs.where("doc_id % 5 <> 0"))
