@@ -16,7 +16,7 @@ FIRST_DAY = "1900-01-01"
 DAYS = (271, 270)
 
 _NOT_IN_ADDRESS = r"""[^\s@"'<>(),;:|]"""
-CREDENTIAL = r"""(?<=(?:token|secret|password|api_key|apikey)\s{0,2}[=:]\s{0,2}["'])[^\s"']{6,}+(?=["'])"""
+CREDENTIAL = r"""(?<=(?i:token|secret|password|api_key|apikey)\s{0,2}[=:]\s{0,2}["'])[^\s"']{6,}+(?=["'])"""
 EMAIL = rf"(?<!{_NOT_IN_ADDRESS}){_NOT_IN_ADDRESS}++@[\w-]++(?:\.[\w-]++)+"
 IP = r"(?:\d{1,3}\.){3}\d{1,3}"
 DATE = r"\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4}"

@@ -164,6 +164,15 @@ def test_pseudonyms_are_a_permutation(spark):
     assert pseudonyms.pseudonymize(days, "key").select("text").distinct().count() == 3000
 
 
+def test_credentials_are_replaced_in_any_case(spark):
+    # Made-up secrets.
+    secret = "0123456789ABCDEF0123456789abcdef01234567"
+    said = [f'{word} = "{secret}"' for word in ("token", "TOKEN", "Api_Key", "PASSWORD")]
+    docs = spark.createDataFrame(list(enumerate(said)), "doc_id long, text string")
+    out = pseudonyms.pseudonymize(docs, "key", count="n").orderBy("doc_id").collect()
+    assert [r.n for r in out] == [1] * len(said) and not any(secret in r.text for r in out)
+
+
 def test_only_maximal_conversations_stay(spark):
     def turns(conv, *said):
         return [(conv, i, "user" if i % 2 == 0 else "assistant", t) for i, t in enumerate(said)]
