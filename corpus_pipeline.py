@@ -18,8 +18,13 @@ KEY_SETTING = "spark.notesift.pseudonymKey"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents written in some language; those without letters go."""
+    """Documents written in some language; those without letters go.
+
+    Where no document has a label to learn languages from, any letter will do.
+    """
     model = language_id.fit(docs.where("lang is not null"))
+    if not model.languages:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
     return language_id.predict(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
 
 

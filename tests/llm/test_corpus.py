@@ -13,6 +13,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from notesift.llm import (chat_snapshots, decontamination, language_id, packing, pseudonyms, repeated_passages,
                           simhash_anchors, token_store, toxicity, vector_graph)
 from notesift.llm.common import forest
@@ -226,6 +227,12 @@ def test_language_on_held_out_documents(spark, medium):
     assert [model.predict(t) for t in (None, "", "12 !?")] == [("und", 0.0)] * 3
 
 
+def test_unlabelled_documents_with_letters_stay(spark):
+    rows = [(0, None), (1, ""), (2, "12 !?"), (3, prose(9, 1)), (4, "да")]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [3, 4]
+
+
 def test_disguised_insults_score_like_plain_ones(spark):
     insults = ["stupid", "idiot", "loser"]
     rows = [(i, prose(30, i) + (f" {insults[i % 3]} {insults[(i + 1) % 3]} " if i % 4 == 0 else " ") + prose(9, -i), int(i % 4 == 0))
