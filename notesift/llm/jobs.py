@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notesift.llm import (chat_snapshots, decontamination, language_id, packing, pseudonyms, repeated_passages,
-                          simhash_anchors, token_store, toxicity, vector_graph)
+from notesift.llm import (chat_snapshots, decontamination, language_id, packing, page_text, pseudonyms,
+                          repeated_passages, simhash_anchors, token_store, toxicity, vector_graph)
 from notesift.llm.common import Scratch, held_out
 
 
@@ -73,3 +73,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is removed of every document because it occurs elsewhere."""
     return repeated_passages.remove_repeats(documents(spark, data_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
