@@ -239,11 +239,12 @@ def _daily(spark: SparkSession, data_dir: str, as_of, model: TermModel, job: str
 
 def classify_daily(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                    model_version: int = DEFAULT_MODEL_VERSION, out_dir: str | None = None,
-                   model: TermModel | None = None, preset=None) -> DataFrame:
+                   model: TermModel | None = None, preset=None, registry: DataFrame | None = None) -> DataFrame:
     """The day's review table: new notes, cleaned and scored by the deployed
-    model (or ``model``).  An empty day raises ``EmptyStageError``."""
+    model (or ``model``).  An empty day raises ``EmptyStageError``.
+    ``registry`` replaces the folder's own registry of reviewed notes."""
     model = model or deployed_model(tb.model_terms(spark, data_dir), model_version)
-    classified, _, err = _daily(spark, data_dir, as_of, model, "classify_daily", out_dir, preset)
+    classified, _, err = _daily(spark, data_dir, as_of, model, "classify_daily", out_dir, preset, registry)
     if err is not None:
         raise err
     return classified
@@ -388,17 +389,14 @@ def daily_stage_volumes(spark: SparkSession, data_dir: str, first_as_of=FIRST_AS
     return stage_volumes(spark, raw, registry, first_as_of, last_as_of)
 
 
-def _write_days(df: DataFrame, root: str) -> None:
-    """Write rows partitioned by batch_date, replacing exactly the days present."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**bt.CSV_OPTIONS).partitionBy("batch_date").csv(root))
-
-
-def _missing_chunks(spark: SparkSession, counts_root: str, first: dt.date, last: dt.date, chunk_days: int):
-    """Runs of at most ``chunk_days`` days of the range that are not complete."""
+def _missing_chunks(spark: SparkSession, counts_root: str, first: dt.date, last: dt.date, chunk_days: int, inputs: str):
+    """Runs of at most ``chunk_days`` days of the range that were not completed
+    with these inputs."""
     done = set()
     if bt.path_exists(spark, counts_root):
-        done = {r[0] for r in spark.read.parquet(counts_root).select("as_of").distinct().collect()}
+        counts = spark.read.parquet(counts_root)
+        if "inputs" in counts.columns:
+            done = {r[0] for r in counts.where(F.col("inputs") == inputs).select("as_of").distinct().collect()}
     chunk: list[dt.date] = []
     for n in range((last - first).days + 1):
         day = first + dt.timedelta(days=n)
@@ -411,36 +409,28 @@ def _missing_chunks(spark: SparkSession, counts_root: str, first: dt.date, last:
         yield chunk[0], chunk[-1]
 
 
-def _clear_days(spark: SparkSession, df: DataFrame, root: str, days: list[dt.date]) -> None:
-    """Replace days that an earlier, unfinished run wrote and that now are empty."""
-    for day in days:
-        if bt.path_exists(spark, bt.day_path(root, day)):
-            bt.write_batch(spark.createDataFrame([], df.schema), root, day)
-
-
 def backfill(spark: SparkSession, raw: DataFrame, registry: DataFrame, model: TermModel, lexicon,
              abbreviations, first_as_of, last_as_of, paths: RunPaths, chunk_days: int = 31) -> DataFrame:
     """Rebuild the daily batches of a range, a chunk of days per plan.
 
     A chunk writes its filtered, processed and classified days (replacing
     those days, empty ones too), then the stage counts of each day, which mark
-    it complete; a restart skips complete days and redoes the rest.  Returns the review
-    rows of the whole range read back from the classified batches."""
+    it complete; a restart skips complete days and redoes the rest.  A day is
+    redone as well when a file of the notes or of the registry has changed since.
+    Returns the review rows of the whole range read back from the classified
+    batches."""
     first, last = sel.as_date(first_as_of), sel.as_date(last_as_of)
-    for c_first, c_last in _missing_chunks(spark, paths.counts, first, last, chunk_days):
+    inputs = bt.files_fingerprint(raw, registry)
+    for c_first, c_last in _missing_chunks(spark, paths.counts, first, last, chunk_days, inputs):
         flagged = flag_range(raw, c_first, c_last).persist(StorageLevel.MEMORY_AND_DISK)
         new = new_in_range(flagged, registry).persist(StorageLevel.MEMORY_AND_DISK)
         dated = new.withColumnRenamed("as_of", "batch_date")
         processed, classified = classify(dated, model, lexicon, abbreviations, extra_cols=("batch_date",))
-        _write_days(dated.select(*STAGING_COLUMNS, "batch_date"), paths.filtered)
+        days = [c_first + dt.timedelta(days=n) for n in range((c_last - c_first).days + 1)]
+        bt.write_days(dated.select(*STAGING_COLUMNS, "batch_date"), paths.filtered, days)
         processed = processed.persist(StorageLevel.MEMORY_AND_DISK)
-        _write_days(processed, paths.processed)
-        _write_days(classified, paths.classified)
-        some = {r[0] for r in new.select("as_of").distinct().collect()}
-        empty = [d for n in range((c_last - c_first).days + 1) if (d := c_first + dt.timedelta(days=n)) not in some]
-        for written, root in ((new.select(*STAGING_COLUMNS), paths.filtered), (processed.drop("batch_date"), paths.processed),
-                              (classified.drop("batch_date"), paths.classified)):
-            _clear_days(spark, written, root, empty)
+        bt.write_days(processed, paths.processed, days)
+        bt.write_days(classified, paths.classified, days)
         volumes = volumes_from(spark, flagged, new, c_first, c_last)
         per_day = processed.groupBy(F.col("batch_date").alias("as_of")).agg(F.count(F.lit(1)).alias("n"))
         later = calendar(spark, c_first, c_last).join(per_day, "as_of", "left").select(
@@ -449,22 +439,22 @@ def backfill(spark: SparkSession, raw: DataFrame, registry: DataFrame, model: Te
                                         for s in ("processed", "classified")])))
         later = later.withColumn("status", F.when(F.col("n_rows") > 0, "ok")
                                  .when(F.col("stage") == "classified", "error").otherwise("warning"))
-        (volumes.unionByName(later).coalesce(1)
+        (volumes.unionByName(later).withColumn("inputs", F.lit(inputs)).coalesce(1)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("as_of").parquet(paths.counts))
         for cached in (flagged, new, processed):
             cached.unpersist()
-    schema = T.StructType([*CLASSIFIED_SCHEMA.fields, T.StructField("batch_date", T.DateType())])
-    back = spark.read.options(**bt.CSV_READ_OPTIONS).schema(schema).csv(paths.classified)
-    back = back.filter((F.col("batch_date") >= _date_lit(first)) & (F.col("batch_date") <= _date_lit(last)))
+    back = bt.read_batches(spark, paths.classified, CLASSIFIED_SCHEMA, first=first, last=last)
     return with_empty_texts(back).select("batch_date", *CLASSIFIED_COLUMNS)
 
 
 def backfill_daily_reviews(spark: SparkSession, data_dir: str, first_as_of=FIRST_AS_OF,
                            last_as_of=LAST_AS_OF, model_version: int = DEFAULT_MODEL_VERSION,
-                           out_dir: str | None = None, chunk_days: int = 31) -> DataFrame:
-    """The review rows of every day of a range, resumable after a stop."""
-    raw, registry = _inputs(spark, data_dir)
+                           out_dir: str | None = None, chunk_days: int = 31,
+                           registry: DataFrame | None = None) -> DataFrame:
+    """The review rows of every day of a range, resumable after a stop.
+    ``registry`` replaces the folder's own registry of reviewed notes."""
+    raw, registry = _inputs(spark, data_dir, registry)
     lexicon, abbreviations = _dictionaries(spark, data_dir)
     model = deployed_model(tb.model_terms(spark, data_dir), model_version)
     root = run_paths(spark, "backfill_daily_reviews", data_dir, out_dir).root
@@ -508,10 +498,12 @@ SELECT days.as_of, stage,
 FROM days CROSS JOIN stages LEFT JOIN counts ON counts.as_of = days.as_of
 """
 
-# The day's review table: new notes cleaned with both dictionaries, scored by
-# model version 2 over the cleaned text.
-CLASSIFY_DAILY_SQL = f"""
-WITH n AS (SELECT row_number() OVER () AS rid, * FROM ({SELECT_NEW_NOTES_SQL})),
+def classified_sql(notes: str, extra: str = "") -> str:
+    """SQL for the rows of ``notes`` (staging columns and any of ``extra``, each
+    followed by a comma), cleaned with both dictionaries and scored by the
+    default model version over the cleaned text."""
+    return f"""
+WITH n AS (SELECT row_number() OVER () AS rid, * FROM ({notes})),
 c AS (SELECT n.*, s.clean_text, s.clean_status FROM n JOIN
       {sq.scoring_clean("n", "rid", "text", SCORING_KEYWORDS)} s USING (rid)),
 t AS (SELECT rid, unnest(terms) AS term FROM {sq.terms_of_clean("c", "rid", "clean_text", default_stop_words())}),
@@ -519,8 +511,11 @@ tc AS (SELECT rid, term, count(*) AS tf FROM t GROUP BY ALL),
 m AS (SELECT term, idf, coef FROM model_terms WHERE model_version = {DEFAULT_MODEL_VERSION}),
 s AS (SELECT rid, sum(tf * idf * coef) AS dot, sum(tf * idf * tf * idf) AS sq FROM tc JOIN m USING (term) GROUP BY rid),
 b AS (SELECT any_value(intercept) AS b FROM model_terms WHERE model_version = {DEFAULT_MODEL_VERSION})
-SELECT pt_id, doc_id, doc_date, revision_date, clean_text AS text, clean_status,
+SELECT {extra} pt_id, doc_id, doc_date, revision_date, clean_text AS text, clean_status,
        b.b + coalesce(s.dot / sqrt(s.sq), 0) AS margin,
        CAST(CASE WHEN b.b + coalesce(s.dot / sqrt(s.sq), 0) > 0 THEN 1 ELSE 0 END AS INTEGER) AS predicted_label
 FROM c LEFT JOIN s USING (rid), b
 """
+
+
+CLASSIFY_DAILY_SQL = classified_sql(SELECT_NEW_NOTES_SQL)

@@ -1,17 +1,23 @@
 """Stage outputs: the staging table, dated CSV batches and stage counts.
 
-Each daily stage writes its rows under ``<root>/batch_date=YYYY-MM-DD/``.
-A rerun of a day overwrites that one directory and nothing else, and a day
-with no rows still gets a header-only file, so that the newest day is never
-silently the previous one.  The whole batch root reads back as one table with
-``batch_date`` as a partition column.
+Each daily stage writes its rows to a new folder
+``<root>/batch_date=YYYY-MM-DD/version=<time>-<random>/`` and then publishes it
+with a marker file.  Readers take each day's newest published version, so they
+see the old day or the new one, never a part of either, and what was read from
+an older version stays readable.  A day without rows is published as well, so
+that the newest day is never silently the previous one.  Versions are not
+deleted here; remove those that nobody reads any more by their age.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
+import time
+import uuid
 import warnings
+from collections.abc import Iterable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -77,39 +83,69 @@ def overwrite_staging(df: DataFrame, target: str, fmt: str = "parquet") -> int:
 
 
 ROWS_PER_FILE = 1_000_000
+#: Marks a complete version; file sources skip names that start with "_".
+PUBLISHED = "_PUBLISHED"
+
+
+def new_version() -> str:
+    """A name that sorts after all versions written before."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def version_path(root: str, batch_date, version: str) -> str:
+    return f"{day_path(root, batch_date)}/version={version}"
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return hadoop_path, hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def publish(spark: SparkSession, root: str, days: Iterable, version: str) -> None:
+    """Make a version the current one of each of these days, also where it has
+    no rows for a day."""
+    hadoop_path, fs = _file_system(spark, root)
+    for day in days:
+        fs.create(hadoop_path(f"{version_path(root, day, version)}/{PUBLISHED}"), True).close()
+
+
+def current_versions(spark: SparkSession, root: str, batch_date=None) -> dict[str, str]:
+    """Each published day (or the one given) with the path of its newest version."""
+    hadoop_path, fs = _file_system(spark, root)
+    day = "batch_date=*" if batch_date is None else f"batch_date={_iso(batch_date)}"
+    found = sorted(str(f.getPath().getParent()) for f in fs.globStatus(hadoop_path(f"{root.rstrip('/')}/{day}/version=*/{PUBLISHED}")) or [])
+    return {path.rsplit("batch_date=", 1)[1].split("/")[0]: path for path in found}
 
 
 def write_batch(df: DataFrame, root: str, batch_date, fmt: str = "csv",
                 rows_per_file: int = ROWS_PER_FILE) -> int:
-    """Write one day's batch, replacing only that day.
+    """Write one day's batch, which then replaces that day for readers.
 
-    The day directory is overwritten directly (dynamic partition overwrite
-    would leave an old day in place when the new batch is empty).  The file
-    layout depends only on the rows: the number of files follows from the row
-    count, rows are hash-partitioned on their values and sorted within each
-    file, so rerunning a day with the same input writes the same files.
+    The file layout depends only on the rows: the number of files follows from
+    the row count, rows are hash-partitioned on their values and sorted within
+    each file, so rerunning a day with the same input writes the same files.
     Returns the number of rows written."""
-    path = day_path(root, batch_date)
+    version = new_version()
     out = df.drop("batch_date") if "batch_date" in df.columns else df
     cols = out.columns
-
-    def writer(d):
-        n_files = max(1, -(-n_rows[0] // rows_per_file))
-        laid_out = d.repartition(n_files, *cols).sortWithinPartitions(*cols)
-        w = laid_out.write.mode("overwrite")
-        if fmt == "csv":
-            w.options(**CSV_OPTIONS).csv(path)
-        else:
-            w.format(fmt).save(path)
-
-    n_rows = [0]
     owned = out.storageLevel == StorageLevel.NONE
     cached = out.persist(StorageLevel.MEMORY_AND_DISK)
-    n_rows[0] = cached.count()
-    writer(cached)
+    n = cached.count()
+    writer = cached.repartition(max(1, -(-n // rows_per_file)), *cols).sortWithinPartitions(*cols).write
+    writer.options(**(CSV_OPTIONS if fmt == "csv" else {})).format(fmt).save(version_path(root, batch_date, version))
+    publish(df.sparkSession, root, [batch_date], version)
     if owned:
         cached.unpersist()
-    return int(n_rows[0])
+    return int(n)
+
+
+def write_days(df: DataFrame, root: str, days: Iterable) -> None:
+    """Write the batches of many days at once, by ``batch_date``; those of
+    ``days`` without rows become empty."""
+    version = new_version()
+    (df.withColumn("version", F.lit(version)).write.mode("append").options(**CSV_OPTIONS)
+     .partitionBy("batch_date", "version").csv(root))
+    publish(df.sparkSession, root, days, version)
 
 
 def read_csv(spark: SparkSession, path, schema: T.StructType | None = None) -> DataFrame:
@@ -125,36 +161,31 @@ def read_csv(spark: SparkSession, path, schema: T.StructType | None = None) -> D
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType = STAGING_SCHEMA,
-                 fmt: str = "csv") -> DataFrame:
-    """All days of a batch root, with ``batch_date`` as a date column."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_date", T.DateType())])
-    if fmt == "csv":
-        return spark.read.options(**CSV_READ_OPTIONS).schema(full).csv(root)
-    return spark.read.schema(full).format(fmt).load(root)
+                 fmt: str = "csv", first=None, last=None) -> DataFrame:
+    """All days of a batch root (from ``first`` to ``last``, if given), with
+    ``batch_date`` as a date column."""
+    paths = [path for day, path in current_versions(spark, root).items()
+             if (first is None or day >= _iso(first)) and (last is None or day <= _iso(last))]
+    full = T.StructType([*schema.fields, T.StructField("batch_date", T.DateType()), T.StructField("version", T.StringType())])
+    if not paths:
+        return spark.createDataFrame([], full).drop("version")
+    return (spark.read.options(**(CSV_READ_OPTIONS if fmt == "csv" else {})).option("basePath", root)
+            .schema(full).format(fmt).load(paths).drop("version"))
 
 
 def read_day(spark: SparkSession, root: str, batch_date, schema: T.StructType = STAGING_SCHEMA,
              fmt: str = "csv") -> DataFrame:
-    """One day's batch, read straight from its own directory."""
-    path = day_path(root, batch_date)
-    if fmt == "csv":
-        df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
-    else:
-        df = spark.read.schema(schema).format(fmt).load(path)
-    return df
+    """One day's newest batch.  A later run of the day does not change it."""
+    versions = current_versions(spark, root, batch_date)
+    if not versions:
+        raise FileNotFoundError(f"no batch of {_iso(batch_date)} in {root}")
+    return spark.read.options(**(CSV_READ_OPTIONS if fmt == "csv" else {})).schema(schema).format(fmt).load(list(versions.values()))
 
 
 def batch_days(spark: SparkSession, root: str) -> DataFrame:
-    """The days present under a batch root, from the directory listing alone
-    (a header-only day counts), as ``(batch_date, path)``."""
-    listing = (spark.read.format("binaryFile")
-               .option("pathGlobFilter", "*")
-               .option("recursiveFileLookup", "true")
-               .load(root)
-               .select("path"))
-    day = F.regexp_extract("path", r"/batch_date=(\d{4}-\d{2}-\d{2})/", 1)
-    return (listing.select(F.try_to_date(day, "yyyy-MM-dd").alias("batch_date"))
-            .filter(F.col("batch_date").isNotNull()).distinct())
+    """The published days of a batch root, empty ones too, as ``(batch_date, path)``."""
+    days = [(dt.date.fromisoformat(day), path) for day, path in current_versions(spark, root).items()]
+    return spark.createDataFrame(days, "batch_date date, path string")
 
 
 STAGE_COUNT_SCHEMA = T.StructType([
@@ -191,6 +222,18 @@ def record_stage_counts(spark: SparkSession, counts: list[tuple[str, int]], root
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+    hadoop_path, fs = _file_system(spark, path)
+    return bool(fs.exists(hadoop_path(path)))
+
+
+def files_fingerprint(*tables: DataFrame) -> str:
+    """A digest of the files that tables are read from, with their sizes and
+    times of change; it tells whether a table has changed since."""
+    digest = hashlib.sha256()
+    for table in tables:
+        folders = sorted({path.rsplit("/", 1)[0] for path in table.inputFiles()})
+        for folder in folders:
+            hadoop_path, fs = _file_system(table.sparkSession, folder)
+            listed = [(str(f.getPath()), f.getLen(), f.getModificationTime()) for f in fs.listStatus(hadoop_path(folder)) if f.isFile()]
+            digest.update(repr(sorted(listed)).encode())
+    return digest.hexdigest()

@@ -31,13 +31,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def project_documents(df: DataFrame, mapping: dict | None = None) -> DataFrame:
-    """The five staging columns under their staging names.
+def project_documents(df: DataFrame, mapping: dict | None = None, keep=()) -> DataFrame:
+    """The five staging columns under their staging names, then those of ``keep``.
 
     ``mapping`` maps each staging name to the source column; values, NULLs
     and types pass through unchanged."""
     mapping = mapping or RAW_NOTE_MAPPING
-    return df.select(*[F.col(mapping[name]).alias(name) for name in STAGING_COLUMNS])
+    return df.select(*[F.col(mapping[name]).alias(name) for name in STAGING_COLUMNS], *keep)
 
 
 def raw_notes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,14 @@ def spark():
     yield session
 
 
+@pytest.fixture(autouse=True)
+def _no_caches_left(request):
+    """Free what a test cached, so that the session's memory does not fill up."""
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def small():
     return data_dir("sf0.001")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from notesift.plans import daily
+from notesift.plans import daily, reviews
 from notesift.sources import daily_files
 from notesift.streaming import jobs
 
@@ -50,3 +50,23 @@ def test_any_field_of_an_export_record_may_be_empty(spark, empty):
     files = spark.createDataFrame([("f", "\n".join([daily_files.HEADER, *lines, ",".join([empty] * 5)]))], "file_path string, body string")
     got = daily_files.read_batch_csv(files).collect()
     assert [[v is None for v in r[1:]] for r in got] == [[i == k for i in range(5)] for k in range(5)] + [[True] * 5]
+
+
+def test_a_days_result_stays_when_the_day_runs_again(spark, medium, out_dir):
+    first = daily.daily_run(spark, medium, model_version=1, out_dir=out_dir + "/a")
+    added = reviews.registry_update(spark, medium, out_dir=out_dir + "/b")
+    before = rows(first), rows(added)
+    second = daily.daily_run(spark, medium, model_version=2, out_dir=out_dir + "/a")
+    again = reviews.registry_update(spark, medium, out_dir=out_dir + "/b")
+    assert (rows(first), rows(added)) == before
+    assert rows(second) != before[0] and rows(again) == before[1]
+
+
+def test_a_backfill_redoes_days_whose_registry_changed(spark, medium, out_dir):
+    def run(registry=None):
+        return rows(daily.backfill_daily_reviews(spark, medium, "2024-01-08", "2024-01-10", out_dir=out_dir + "/c", registry=registry))
+
+    ids = [r[2] for r in run()]
+    assert ids
+    spark.createDataFrame([(i,) for i in ids], "doc_id long").write.parquet(out_dir + "/known")
+    assert not {r[2] for r in run(spark.read.parquet(out_dir + "/known"))} & set(ids)
