@@ -58,12 +58,15 @@ def render_conversations(turns: DataFrame) -> DataFrame:
     ``<|role|>``, a new line, its text and ``<|end|>``.  All turns whose numbers
     are in the same run of 256 make one part, from 0; the parts in order are the
     conversation.  Null roles are ``unknown``, null texts empty; repeated rows
-    are rendered once.
+    are rendered once.  ``<|`` in a text becomes ``<||``, and marks or white space
+    in a role become ``_``, so no text can pass for a turn.
     """
     rows = turns.select("conv_id", F.coalesce(F.col("turn").cast("long"), F.lit(-1).cast("long")).alias("turn"), "role", "text")
     kept = rows.join(maximal_conversations(turns), "conv_id", "left_semi").distinct()
     part = F.greatest(F.floor(F.col("turn") / PART_TURNS), F.lit(0).cast("long"))
-    line = F.concat(F.lit("<|"), F.coalesce("role", F.lit("unknown")), F.lit("|>\n"), F.coalesce("text", F.lit("")), F.lit("<|end|>\n"))
+    role = F.regexp_replace(F.coalesce("role", F.lit("unknown")), r"[<|>\s]", "_")
+    text = F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("<||"))
+    line = F.concat(F.lit("<|"), role, F.lit("|>\n"), text, F.lit("<|end|>\n"))
     return kept.groupBy("conv_id", part.alias("part")).agg(
         F.count("*").alias("n_turns"), F.sort_array(F.collect_list(F.struct("turn", line.alias("line")))).alias("lines")).select(
         "conv_id", "part", "n_turns", F.array_join(F.col("lines")["line"], "").alias("text"))

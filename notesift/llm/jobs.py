@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +39,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_leaks(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
-def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str = "change me") -> DataFrame:
-    """All documents with personal data replaced by linked pseudonyms."""
-    return pseudonyms.pseudonymize(documents(spark, data_dir), key, count="n_replaced")
+def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with personal data replaced by linked pseudonyms; without a
+    key, a random one makes them link within this run only."""
+    return pseudonyms.pseudonymize(documents(spark, data_dir), key or secrets.token_hex(32), count="n_replaced")
 
 
 def rendered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
