@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,15 @@ class Scratch:
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def text_slices(texts: pa.Array, most_bytes: int = 4 << 20) -> list[tuple[int, int]]:
+    """(first row, number of rows) of slices of about ``most_bytes`` each; a
+    longer text has one of its own.  Without rows there is one empty slice."""
+    size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64).cumsum()
+    cuts = np.flatnonzero(np.diff(size // most_bytes, prepend=0)).tolist()
+    edges = sorted({0, *cuts, len(texts)})
+    return [(a, b - a) for a, b in zip(edges[:-1], edges[1:], strict=True)] or [(0, 0)]
+
+
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(node, smallest node of its component) for the edges ``a[i] - b[i]``."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)

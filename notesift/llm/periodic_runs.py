@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from notesift.llm.common import text_slices
+
 MIN_PERIODS = 4
 MIN_WORDS = 6
 #: Texts are handled together up to this many bytes, a longer one by itself.
@@ -117,11 +119,7 @@ def find_runs(docs: DataFrame, text_col: str = "text", min_periods: int = MIN_PE
     rows give repeated results; earlier columns of the added names are replaced.
     """
     def find(texts: pa.Array) -> pa.Array:
-        size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-        cuts = np.flatnonzero(np.diff(size // BYTES_AT_ONCE, prepend=0)) if len(texts) else size
-        edges = np.unique(np.concatenate([[0], cuts, [len(texts)]]))
-        parts = [_find_in(texts.slice(a, b - a), min_periods, min_words) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        return pa.concat_arrays(parts) if parts else _find_in(texts, min_periods, min_words)
+        return pa.concat_arrays([_find_in(texts.slice(*part), min_periods, min_words) for part in text_slices(texts, BYTES_AT_ONCE)])
 
     found = F.arrow_udf(find, FOUND)
     plain = docs.select(F.col(text_col).cast("string").alias("_text"), "*").drop(*FOUND.names, "_found")

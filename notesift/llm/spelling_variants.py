@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notesift.llm.common import Scratch
+from notesift.llm.common import Scratch, text_slices
 
 MIN_LETTERS = 6
 MIN_COUNT = 5
@@ -66,13 +66,15 @@ def count_words(docs: DataFrame, text_col: str = "text", min_letters: int = MIN_
     """(word, n) of all runs of Latin letters, A to Z lower-cased, that have
     ``min_letters`` and occur ``min_count`` times.  Null texts have none."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, _, start, end = latin_words(batch.column(0))
+        for part in (batch.column(0).slice(*rows) for batch in batches for rows in text_slices(batch.column(0))):
+            data, _, start, end = latin_words(part)
             long = end - start >= min_letters
             start, end = start[long], end[long]
-            change = np.bincount(start, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1)
+            change = np.zeros(len(data) + 1, np.int8)
+            change[start] += 1
+            change[end] -= 1
             ends = np.concatenate([[0], (end - start).cumsum()]).astype(np.int32)
-            words = pa.StringArray.from_buffers(len(start), pa.py_buffer(ends), pa.py_buffer(data[change[:-1].cumsum() > 0]))
+            words = pa.StringArray.from_buffers(len(start), pa.py_buffer(ends), pa.py_buffer(data[change[:-1].cumsum(dtype=np.int8) > 0]))
             yield pa.RecordBatch.from_struct_array(words.value_counts()).rename_columns(["word", "n"])
 
     words = docs.select(F.col(text_col).cast("string")).mapInArrow(count, "word string, n long")
