@@ -23,7 +23,9 @@ WINDOW = 4096
 OPEN_WINDOWS = 64
 SMALLEST_CUT = 32
 END_ID = 2
-ROWS_AT_ONCE = 2_000
+ROWS_AT_ONCE = 500
+#: Words whose ids a task keeps, so that it leaves memory to the windows.
+KEPT_WORDS = 250_000
 #: Leftover windows that one merging task lays end to end.
 MERGED_PER_TASK = 4_000
 
@@ -90,13 +92,15 @@ class _Windows:
 
 def _pack(tokenizer_json: str, window: int, open_windows: int, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = word_encoder(tokenizer_json), end_id.to_bytes(ID_BYTES, "little")
+        encode, end = word_encoder(tokenizer_json, KEPT_WORDS), end_id.to_bytes(ID_BYTES, "little")
         windows = _Windows(TaskContext.get().partitionId() << 33, window, open_windows)
         for batch in batches:
             for doc, text in zip(batch.column(0), batch.column(1), strict=True):
                 windows.add(doc.as_py(), encode(text.as_py()) + end)
                 if len(windows.ready) >= ROWS_AT_ONCE:
                     yield windows.take()
+            del batch
+            pa.default_memory_pool().release_unused()
         windows.finish()
         if windows.ready:
             yield windows.take()

@@ -27,10 +27,11 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
+def word_encoder(tokenizer_json: str, kept_words: int = KEPT_WORDS) -> Callable[[str | None], bytes]:
     """A function from a text (null: empty) to its ids as little-endian 32-bit.
 
-    Made inside a task and kept for the worker's next ones.  The tokenizer must drop white space, as those with
+    Made inside a task and kept for the worker's next ones, with the ids of at
+    most about ``kept_words`` words (a million take some 150 MB).  The tokenizer must drop white space, as those with
     word ends do; it must also ignore the case of ASCII letters.  The ids
     then equal those of encoding the text at once.
     """
@@ -51,8 +52,8 @@ def word_encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
             known[word] = known[stem] + known[word[-1:]]
 
     def piece(text: str) -> bytes:
-        if len(known) > KEPT_WORDS:  # the first half has the most frequent words
-            for word in list(islice(reversed(known), KEPT_WORDS // 2)):
+        if len(known) > kept_words:  # the first half has the most frequent words
+            for word in list(islice(reversed(known), kept_words // 2)):
                 del known[word]
         plain = text.encode()
         if b"<|" not in plain:  # special tokens are written in one case only
