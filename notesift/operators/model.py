@@ -1,47 +1,35 @@
 """Training: split, class weights, folds, logistic regression and the search.
 
 The classifier minimises ``0.5 * |w|^2 + C * sum(weight * logloss)`` with an
-unpenalised intercept.  MLlib's objective is ``(1 / W) * sum(weight *
-logloss) + regParam / 2 * |w|^2`` over unstandardised features, so the two
-agree with ``regParam = 1 / (C * W)``, ``W`` the total row weight, and
-``standardization=False``.
-
-Features are MLlib sparse vectors: term counts over a fixed vocabulary,
-scaled by idf and L2-normalised.  MLlib keeps the coefficient vector on the
-driver, so the vocabulary size is what bounds a fit; ``prune_vocabulary``
-caps it for large corpora.
+unpenalised intercept (see ``linear_fits``).
+
+The vocabulary is a table that numbers its terms, and notes get their sparse
+vectors by joining it.  The driver holds the fitted coefficients only, a number
+per term; ``prune_vocabulary`` caps the terms of large corpora.
 """
 
 from __future__ import annotations
 
 import itertools
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ..functions.text import md5_bucket
+from . import linear_fits as fits
+from .features import term_counts
+from .sizing import broadcast_if_small
 
 SPLIT_SEED = 4
 TEST_SIZE = 0.3
 N_FOLDS = 5
 GRID_C = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
 GRID_WEIGHTS = ("none", "balanced")
-MAX_ITER = 1000
-TOL = 1e-8
-# Fold fits only rank candidates by accuracy, so MLlib's default tolerance
-# is enough there; the refit and single fits use TOL.
-FOLD_TOL = 1e-6
-# Each optimiser iteration is one Spark job over the cached vectors, so the
-# vectors are cached in as few partitions as their size allows.
-ROWS_PER_FIT_PARTITION = 100_000
+ROWS_PER_FIT_PARTITION = 500
 
 
 # -- splitting and weighting -----------------------------------------------
@@ -76,14 +64,6 @@ def class_weight_table(train: DataFrame, label: str = "label") -> DataFrame:
     return counts.select(F.inline(F.array(*rows)))
 
 
-def row_weights(train: DataFrame, mode: str, label: str = "label") -> dict[int, float]:
-    """Per-class weights for one mode, as plain numbers (two of them)."""
-    if mode == "none":
-        return {0: 1.0, 1: 1.0}
-    table = class_weight_table(train, label).filter(F.col("mode") == mode).collect()
-    return {r["label"]: (r["weight"] if r["weight"] is not None else 0.0) for r in table}
-
-
 # -- folds -----------------------------------------------------------------
 
 def grouped_row_number(df: DataFrame, group_cols, order_cols, out_col: str = "row_index",
@@ -121,36 +101,40 @@ def assign_folds(train: DataFrame, k: int = N_FOLDS, label: str = "label", hash_
 
 # -- vectors -----------------------------------------------------------------
 
-@dataclass
-class Vocabulary:
-    terms: list[str]
-    idf: list[float]
+def number_terms(vocab: DataFrame) -> DataFrame:
+    """Adds ``term_id``, from 0 in the terms' code-point order."""
+    return grouped_row_number(vocab, [], ["term"], "term_id").withColumn("term_id", F.col("term_id").cast("int"))
 
-    @classmethod
-    def from_table(cls, vocab: DataFrame) -> "Vocabulary":
-        # MLlib vectors index a vocabulary held on the driver.
-        rows = vocab.select("term", "idf").orderBy("term").collect()
-        return cls([r[0] for r in rows], [float(r[1]) for r in rows])
 
+def vectorize(df: DataFrame, vocab: DataFrame, terms_col: str = "terms") -> DataFrame:
+    """Adds ``term_ids`` (ascending) and ``weights``: tf * idf over the numbered
+    vocabulary, L2-normalised; both are empty for a note without its terms.
 
-def vectorize(df: DataFrame, vocab: Vocabulary, terms_col: str = "terms",
-              out_col: str = "features") -> DataFrame:
-    """Sparse tf * idf vectors, L2-normalised (a note without vocabulary terms
-    is the zero vector)."""
-    safe = df.withColumn("_terms", F.coalesce(F.col(terms_col), F.array().cast("array<string>")))
-    tf = CountVectorizerModel.from_vocabulary(vocab.terms, inputCol="_terms", outputCol="_tf").transform(safe)
-    scaled = ElementwiseProduct(scalingVec=Vectors.dense(vocab.idf), inputCol="_tf",
-                                outputCol="_tfidf").transform(tf)
-    return Normalizer(p=2.0, inputCol="_tfidf", outputCol=out_col).transform(scaled) \
-        .drop("_terms", "_tf", "_tfidf")
+    Each distinct list of terms is joined to the vocabulary once, and comes back
+    to its notes by a digest."""
+    keyed = df.withColumn("_digest", F.when(F.size(terms_col) > 0, F.sha2(F.to_json(terms_col), 256)))
+    distinct = keyed.filter(F.col("_digest").isNotNull()).select("_digest", terms_col).dropDuplicates(["_digest"])
+    found = term_counts(distinct, ["_digest"], terms_col).join(
+        broadcast_if_small(vocab.select("term", "term_id", "idf")), "term")
+    entries = found.groupBy("_digest").agg(F.array_sort(F.collect_list(
+        F.struct("term_id", (F.col("tf") * F.col("idf")).alias("weight")))).alias("_entries"))
+    norm = F.sqrt(F.aggregate("_entries", F.lit(0.0), lambda total, e: total + e["weight"] * e["weight"]))
+    vectors = entries.withColumn("_norm", norm).select(
+        "_digest", F.col("_entries.term_id").alias("term_ids"),
+        F.transform("_entries", lambda e: e["weight"] / F.col("_norm")).alias("weights"))
+    joined = keyed.join(vectors, "_digest", "left").drop("_digest")
+    return (joined.withColumn("term_ids", F.coalesce("term_ids", F.array().cast("array<int>")))
+            .withColumn("weights", F.coalesce("weights", F.array().cast("array<double>"))))
 
 
 # -- fitting -----------------------------------------------------------------
 
 def sized_for_fitting(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
-    """Repartition training vectors to about ``rows_per_partition`` rows each."""
-    n = df.count()
-    return df.repartition(max(1, -(-n // rows_per_partition)))
+    """Repartition training vectors to about ``rows_per_partition`` rows each, but
+    at most one partition per core, as each adds up a gradient of its own."""
+    wanted = -(-df.count() // rows_per_partition)
+    return df.repartition(max(1, min(wanted, df.sparkSession.sparkContext.defaultParallelism)))
+
 
 @dataclass
 class FittedLinear:
@@ -158,65 +142,31 @@ class FittedLinear:
     intercept: float
     C: float
     class_weight: str
-    model: object = None
 
 
-def weights_from_counts(counts: dict[int, int], mode: str) -> dict[int, float]:
-    """Per-class weights from class sizes: 1, or n / (2 * n_c) when balanced."""
+def weights_from_counts(counts: dict[int, int], mode: str) -> tuple[float, float]:
+    """Weights of classes 0 and 1 from their sizes: 1, or n / (2 * n_c) when balanced."""
     if mode == "none":
-        return {0: 1.0, 1: 1.0}
+        return 1.0, 1.0
     n = sum(counts.values())
-    return {c: (n / (2.0 * counts[c]) if counts.get(c) else 0.0) for c in (0, 1)}
+    return tuple(n / (2.0 * counts[c]) if counts.get(c) else 0.0 for c in (0, 1))
 
 
-def fit_classifier(train: DataFrame, C: float = 1.0, class_weight: str = "none",
-                   label: str = "label", features: str = "features",
-                   max_iter: int = MAX_ITER, tol: float = TOL,
-                   class_counts: dict[int, int] | None = None) -> FittedLinear:
+def fit_classifier(train: DataFrame, n_terms: int, C: float = 1.0, class_weight: str = "none",
+                   class_counts: dict[int, int] | None = None, start: np.ndarray | None = None) -> FittedLinear:
     """Binary L2 logistic regression with an intercept (see module docstring).
 
-    ``class_counts`` (rows per label of ``train``), when known, saves the
-    counting jobs."""
+    ``class_counts`` (rows per label of ``train``), when known, saves a job,
+    and coefficients to ``start`` from save steps."""
     if class_counts is None:
-        class_counts = {r[0]: r[1] for r in train.groupBy(label).count().collect()}
-    weights = weights_from_counts(class_counts, class_weight)
-    weighted = train.withColumn("_w", F.when(F.col(label) == 1, F.lit(weights.get(1, 0.0)))
-                                .otherwise(F.lit(weights.get(0, 0.0))))
-    weighted = weighted.withColumn("_y", F.col(label).cast("double"))
-    total = sum(weights.get(c, 0.0) * n for c, n in class_counts.items())
-    if total <= 0:
+        class_counts = {r[0]: r[1] for r in train.groupBy("label").count().collect()}
+    if not sum(class_counts.values()):
         raise ValueError("no training rows")
-    lr = LogisticRegression(featuresCol=features, labelCol="_y", weightCol="_w",
-                            regParam=1.0 / (C * total), elasticNetParam=0.0, standardization=False,
-                            fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial")
-    model = lr.fit(weighted)
-    return FittedLinear(model.coefficients.toArray(), float(model.intercept), C, class_weight, model)
-
-
-def fold_accuracy(fitted: "FittedLinear", df: DataFrame, label: str = "label") -> float:
-    """Share of rows whose label equals the fitted model's prediction
-    (1 exactly when the margin is positive)."""
-    scored = fitted.model.transform(df)
-    value = scored.agg(F.avg((F.col("prediction") == F.col(label).cast("double")).cast("double"))).first()[0]
-    return float(value) if value is not None else float("nan")
-
-
-def objective_gradient(x: np.ndarray, y: np.ndarray, w_row: np.ndarray, coef: np.ndarray,
-                       intercept: float, C: float) -> np.ndarray:
-    """Gradient of 0.5 * |w|^2 + C * sum(weight * logloss) at (coef, intercept);
-    used to check a fit."""
-    m = x @ coef + intercept
-    p = 1.0 / (1.0 + np.exp(-m))
-    r = C * w_row * (p - y)
-    return np.concatenate([coef + x.T @ r, [r.sum()]])
+    fit = fits.Fit(C, weights_from_counts(class_counts, class_weight))
+    with fits.Rows(train.withColumn("fold", F.lit(0))) as rows:
+        fitted = fits.fit_all(rows, [fit], n_terms, start=start)[:, 0]
+    return FittedLinear(fitted[:-1], float(fitted[-1]), C, class_weight)
 
 
 def grid_candidates(Cs=GRID_C, weights=GRID_WEIGHTS):
     return list(itertools.product(Cs, weights))
-
-
-def run_parallel(fn, items, max_workers: int = 16):
-    """Run independent Spark fits from a few driver threads; Spark schedules
-    their jobs side by side, as its own cross-validator does."""
-    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(items)))) as pool:
-        return list(pool.map(fn, items))

@@ -2,9 +2,8 @@
 n-gram features, split, tune C and class weighting by stratified five-fold
 cross-validation, refit, evaluate on the hold-out and save the model.
 
-Features are computed once and persisted; the 12 x 5 fold fits then run a
-few at a time from driver threads, each a distributed MLlib fit over the
-cached vectors.
+Features are computed once and persisted; the 12 x 5 fold fits then share every
+pass over the cached vectors.
 """
 
 from __future__ import annotations
@@ -12,11 +11,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import evaluate as ev
+from ..operators import linear_fits as lf
 from ..operators import model as md
 from ..operators.cleaning import clean_for_training as clean_training_text, text_to_terms
 from ..operators.deployed import TermModel
@@ -33,9 +35,9 @@ log = logging.getLogger(__name__)
 @dataclass
 class Prepared:
     """The labelled corpus turned into features, with its split and folds."""
-    rows: DataFrame          # pt_id, text, label, parsed_text, terms, h, split, features
-    vocab_table: DataFrame   # term, doc_freq, idf
-    vocab: md.Vocabulary
+    rows: DataFrame          # pt_id, text, label, parsed_text, terms, h, split, term_ids, weights
+    vocab: DataFrame         # term, doc_freq, idf, term_id
+    n_terms: int
     train: DataFrame         # training rows with fold
     test: DataFrame
     stop_words: list
@@ -51,15 +53,24 @@ def labelled_terms(labelled: DataFrame, stop_words=None, ngram_range=NGRAM_RANGE
 def prepare(labelled: DataFrame, seed: int = md.SPLIT_SEED, test_size: float = md.TEST_SIZE,
             k: int = md.N_FOLDS, stop_words=None, ngram_range=NGRAM_RANGE) -> Prepared:
     words = default_stop_words() if stop_words is None else list(stop_words)
-    docs = labelled_terms(labelled, words, ngram_range)
-    docs = md.split_train_test(docs, seed, test_size, keep_hash=True).persist(StorageLevel.MEMORY_AND_DISK)
-    vocab_table = fit_vocab(docs).persist(StorageLevel.MEMORY_AND_DISK)
-    vocab = md.Vocabulary.from_table(vocab_table)
+    docs = md.split_train_test(labelled_terms(labelled, words, ngram_range), seed, test_size, keep_hash=True)
+    return prepare_split(docs, k=k, stop_words=words, ngram_range=ngram_range)
+
+
+def prepare_split(docs: DataFrame, vocabulary_rows: str = "true", k: int = md.N_FOLDS, stop_words=None,
+                  ngram_range=NGRAM_RANGE) -> Prepared:
+    """Features of rows that have their terms, hash ``h`` and ``split`` already.
+
+    The vocabulary is learned from the rows that the condition
+    ``vocabulary_rows`` selects."""
+    words = default_stop_words() if stop_words is None else list(stop_words)
+    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
+    vocab = md.number_terms(fit_vocab(docs.filter(vocabulary_rows))).persist(StorageLevel.MEMORY_AND_DISK)
     vectors = md.vectorize(docs, vocab).persist(StorageLevel.MEMORY_AND_DISK)
     train = md.assign_folds(vectors.filter(F.col("split") == "train"), k)
     train = md.sized_for_fitting(train).persist(StorageLevel.MEMORY_AND_DISK)
     test = vectors.filter(F.col("split") == "test")
-    return Prepared(vectors, vocab_table, vocab, train, test, words, tuple(ngram_range))
+    return Prepared(vectors, vocab, vocab.count(), train, test, words, tuple(ngram_range))
 
 
 @dataclass
@@ -69,33 +80,26 @@ class SearchResult:
     best_score: float
 
 
-def grid_search_prepared(prep: Prepared, Cs=md.GRID_C, weights=md.GRID_WEIGHTS, k: int = md.N_FOLDS,
-                         max_workers: int | None = None) -> SearchResult:
+def grid_search_prepared(prep: Prepared, Cs=md.GRID_C, weights=md.GRID_WEIGHTS, k: int = md.N_FOLDS) -> SearchResult:
     """Mean fold accuracy of every candidate; the best (highest accuracy, then
-    smaller C, then no weighting) is refit on all training rows.  Class
-    weights and the regularisation scale are recomputed for every fit.
-
-    Fits run concurrently, by default twice as many as the cluster's default
-    parallelism (capped at 32): each fit's jobs are small, so keeping several
-    in flight keeps the executors busy."""
-    if max_workers is None:
-        max_workers = min(32, 2 * prep.train.sparkSession.sparkContext.defaultParallelism)
-    candidates = md.grid_candidates(Cs, weights)
-    tasks = [(c, w, f) for c, w in candidates for f in range(k)]
+    smaller C, then no weighting) is refit on all training rows.  Class weights
+    are recomputed for every fit.  An empty fold has no say."""
     train = prep.train
     per_fold = {}
     for r in train.groupBy("fold", "label").count().collect():
         per_fold.setdefault(r["fold"], {})[r["label"]] = r["count"]
     totals = {c: sum(v.get(c, 0) for v in per_fold.values()) for c in (0, 1)}
-
-    def run(task):
-        C, weight, fold = task
-        rest = {c: totals[c] - per_fold.get(fold, {}).get(c, 0) for c in (0, 1)}
-        fitted = md.fit_classifier(train.filter(F.col("fold") != fold), C, weight, tol=md.FOLD_TOL,
-                                   class_counts=rest)
-        return C, weight, md.fold_accuracy(fitted, train.filter(F.col("fold") == fold))
-
-    results = md.run_parallel(run, tasks, max_workers)
+    if not per_fold:
+        raise ValueError("no training rows")
+    tasks = [(C, weight, fold) for C, weight in md.grid_candidates(Cs, weights) for fold in range(k) if fold in per_fold]
+    fits = []
+    for C, weight, fold in tasks:
+        rest = {c: totals[c] - per_fold[fold].get(c, 0) for c in (0, 1)}
+        fits.append(lf.Fit(C, md.weights_from_counts(rest, weight), fold))
+    with lf.Rows(train) as rows:
+        fitted = lf.fit_all(rows, fits, prep.n_terms, lf.FOLD_TOLERANCE)
+        shares = lf.left_out_accuracy(rows, fits, fitted)
+    results = [(C, weight, float(share)) for (C, weight, _), share in zip(tasks, shares)]
     means = {}
     for C, weight, acc in results:
         means.setdefault((C, weight), []).append(acc)
@@ -106,16 +110,15 @@ def grid_search_prepared(prep: Prepared, Cs=md.GRID_C, weights=md.GRID_WEIGHTS,
     spark = train.sparkSession
     scores = spark.createDataFrame(rows, "C double, class_weight string, mean_accuracy double, rank int")
     best_C, best_w, best_acc = scored[0]
-    best = md.fit_classifier(train, best_C, best_w, class_counts=totals)
+    start = fitted[:, [task[:2] == (best_C, best_w) for task in tasks]].mean(1)
+    best = md.fit_classifier(train, prep.n_terms, best_C, best_w, totals, start)
     return SearchResult(scores, best, best_acc)
 
 
 def coefficient_table(prep: Prepared, fitted: md.FittedLinear) -> DataFrame:
     """``(term, idf, coef)`` of a fitted model."""
-    spark = prep.rows.sparkSession
-    coef = spark.createDataFrame(list(zip(prep.vocab.terms, map(float, fitted.coefficients))),
-                                 "term string, coef double")
-    return prep.vocab_table.select("term", "idf").join(coef, "term")
+    numbered = pa.table({"term_id": np.arange(prep.n_terms, dtype=np.int32), "coef": fitted.coefficients})
+    return prep.vocab.join(prep.rows.sparkSession.createDataFrame(numbered), "term_id").select("term", "idf", "coef")
 
 
 def to_term_model(prep: Prepared, fitted: md.FittedLinear) -> TermModel:
@@ -126,8 +129,8 @@ def to_term_model(prep: Prepared, fitted: md.FittedLinear) -> TermModel:
 
 
 def test_predictions(prep: Prepared, fitted: md.FittedLinear) -> DataFrame:
-    scored = fitted.model.transform(prep.test)
-    return scored.withColumn("predicted_label", F.col("prediction").cast("int"))
+    scored = lf.with_margin(prep.test, fitted.coefficients, fitted.intercept)
+    return scored.withColumn("predicted_label", (F.col("margin") > 0).cast("int"))
 
 
 # -- jobs over a data folder ------------------------------------------------
@@ -171,7 +174,7 @@ def assign_folds(spark: SparkSession, data_dir: str, k: int = md.N_FOLDS) -> Dat
 def fit_classifier(spark: SparkSession, data_dir: str, C: float = 1.0, class_weight: str = "none") -> DataFrame:
     """Coefficients per vocabulary term, and the intercept under term NULL."""
     prep = prepare(_labelled(spark, data_dir))
-    fitted = md.fit_classifier(prep.train, C, class_weight)
+    fitted = md.fit_classifier(prep.train, prep.n_terms, C, class_weight)
     coefs = coefficient_table(prep, fitted).select("term", "coef")
     intercept = spark.createDataFrame([(None, fitted.intercept)], "term string, coef double")
     return coefs.unionByName(intercept)
@@ -218,7 +221,7 @@ def train_model(spark: SparkSession, labelled: DataFrame, model_path: str, repor
                            F.count_if(F.col("split") == "test").alias("te")).first()
     metrics = [
         ("n_rows", counts["n"]), ("n_train", counts["tr"]), ("n_test", counts["te"]),
-        ("n_terms", len(prep.vocab.terms)), ("best_C", search.best.C),
+        ("n_terms", prep.n_terms), ("best_C", search.best.C),
         ("best_balanced", 1 if search.best.class_weight == "balanced" else 0),
         ("cv_accuracy", search.best_score), ("test_accuracy", summary["accuracy"]),
         ("test_macro_f1", summary["macro_f1"]), ("test_f1_class_1", summary["f1_class_1"]),

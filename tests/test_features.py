@@ -25,10 +25,10 @@ def test_tfidf_fixture(spark):
     assert w[(2, "therapy")] == pytest.approx(0.541343, abs=1e-6)
     assert w[(3, "no")] == pytest.approx(0.619805, abs=1e-6)
     assert w[(3, "radiation")] == pytest.approx(0.481334, abs=1e-6)
-    vectors = md.vectorize(docs, md.Vocabulary.from_table(vocab))
+    vectors = md.vectorize(docs, md.number_terms(vocab))
     terms = sorted(idf)
     for r in vectors.collect():
-        for i, v in zip(r.features.indices, r.features.values):
+        for i, v in zip(r.term_ids, r.weights):
             assert w[(r.k, terms[i])] == pytest.approx(v, abs=1e-9)
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from notesift.operators import linear_fits as lf
 from notesift.operators import model as md
 from notesift.operators.deployed import TermModel, deployed_model
 from notesift.plans import deployed, training
@@ -50,19 +51,100 @@ def test_class_weights(spark):
     assert got[("balanced", 0)][1] == pytest.approx(8 / 12)
 
 
+def objective_gradient(x, y, w_row, coef, intercept, C):
+    """Gradient of 0.5 * |w|^2 + C * sum(weight * logloss)."""
+    r = C * w_row * (1.0 / (1.0 + np.exp(-(x @ coef + intercept))) - y)
+    return np.concatenate([coef + x.T @ r, [r.sum()]])
+
+
+def dense(rows, n_terms):
+    x = np.zeros((len(rows), n_terms))
+    for i, r in enumerate(rows):
+        x[i, r.term_ids] = r.weights
+    return x, np.array([r.label for r in rows], dtype=float)
+
+
+def class_weights_of(y, mode):
+    return np.ones(len(y)) if mode == "none" else np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (1 - y).sum()))
+
+
 @pytest.mark.parametrize("C,weight", [(1.0, "none"), (10.0, "balanced")])
 def test_fit_reaches_the_objective_minimum(spark, medium, C, weight):
     prep = training.prepare(spark.read.parquet(f"{medium}/labelled_notes.parquet"))
-    fitted = md.fit_classifier(prep.train, C, weight)
-    rows = prep.train.select("features", "label").collect()
-    x = np.array([r.features.toArray() for r in rows])
-    y = np.array([r.label for r in rows], dtype=float)
-    w = md.row_weights(prep.train, weight)
-    w_row = np.array([w[int(v)] for v in y])
-    grad = md.objective_gradient(x, y, w_row, fitted.coefficients, fitted.intercept, C)
+    fitted = md.fit_classifier(prep.train, prep.n_terms, C, weight)
+    x, y = dense(prep.train.select("term_ids", "weights", "label").collect(), prep.n_terms)
+    grad = objective_gradient(x, y, class_weights_of(y, weight), fitted.coefficients, fitted.intercept, C)
     assert np.linalg.norm(grad) < 1e-3 * max(1.0, C)
 
 
+def newton_fit(x, y, w_row, C):
+    """Independent fit by Newton steps with a full Hessian and halved steps."""
+    x1 = np.hstack([x, np.ones((len(x), 1))])
+    penalty = np.append(np.ones(x.shape[1]), 0.0)
+    w = np.zeros(x1.shape[1])
+
+    def value(v):
+        m = x1 @ v
+        return 0.5 * (penalty * v * v).sum() + C * (w_row * (np.logaddexp(0, m) - y * m)).sum()
+
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-(x1 @ w)))
+        step = np.linalg.solve(np.diag(penalty + 1e-12) + C * (x1.T * (w_row * p * (1 - p))) @ x1,
+                               penalty * w + C * x1.T @ (w_row * (p - y)))
+        while value(w - step) > value(w) and np.abs(step).max() > 1e-12:
+            step = step / 2
+        w = w - step
+    return w
+
+
+def made_up_notes(spark):
+    """Invented notes whose words hint at the label, with odd rows among them."""
+    draw = np.random.default_rng(5)
+    rows = []
+    for i in range(90):
+        label = int(draw.random() < 0.35)
+        words = draw.choice(["treated", "denied", "planned", "breast", "lung", "prior"], 3,
+                            p=[.3, .05, .2, .15, .15, .15] if label else [.1, .3, .15, .15, .15, .15])
+        rows.append((i, f"cancer {' '.join(words)}.", label))
+    return spark.createDataFrame(rows + [(None, None, 0), (None, "", 1), (3, "no keyword here", 0)],
+                                 "pt_id long, text string, label int")
+
+
+def test_search_ranks_candidates_like_single_fits(spark):
+    prep = training.prepare(made_up_notes(spark), ngram_range=(1, 2))
+    search = training.grid_search_prepared(prep)
+    rows = prep.train.select("term_ids", "weights", "label", "fold").collect()
+    x, y = dense(rows, prep.n_terms)
+    fold = np.array([r.fold for r in rows])
+    expected = []
+    for C in md.GRID_C:
+        for mode in md.GRID_WEIGHTS:
+            shares = []
+            for f in range(5):
+                kept, tested = fold != f, fold == f
+                w = newton_fit(x[kept], y[kept], class_weights_of(y[kept], mode), C)
+                shares.append((((x[tested] @ w[:-1] + w[-1]) > 0) == (y[tested] == 1)).mean())
+            expected.append((C, mode, np.mean(shares)))
+    # Equal means go to the smaller C, then to no weighting.
+    expected.sort(key=lambda r: (-round(r[2], 12), r[0], r[1] != "none"))
+    got = [tuple(r) for r in search.scores.orderBy("rank").collect()]
+    assert len({round(r[2], 12) for r in expected}) < len(expected)
+    assert [r[:2] for r in got] == [r[:2] for r in expected]
+    assert [r[2] for r in got] == pytest.approx([r[2] for r in expected], abs=1e-12)
+    best = newton_fit(x, y, class_weights_of(y, search.best.class_weight), search.best.C)
+    assert np.append(search.best.coefficients, search.best.intercept) == pytest.approx(best, abs=1e-3)
+
+
+def test_fits_are_the_same_in_smaller_groups(spark, monkeypatch):
+    prep = training.prepare(made_up_notes(spark), ngram_range=(1, 1))
+    fits = [lf.Fit(C, (1.0, 2.0), f) for C in (0.1, 10.0) for f in (0, 1)]
+    with lf.Rows(prep.train) as rows:
+        together = lf.fit_all(rows, fits, prep.n_terms)
+        monkeypatch.setattr(lf, "MATRIX_SIZE", 1)
+        apart = lf.fit_all(rows, fits, prep.n_terms)
+    assert apart == pytest.approx(together, abs=1e-6)
+
+
 def test_model_reload_changes_nothing(spark, small, out_dir):
     model = deployed_model(spark.read.parquet(f"{small}/model_terms.parquet"), 2)
     labelled = spark.read.parquet(f"{small}/labelled_notes.parquet")
