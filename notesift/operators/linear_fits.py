@@ -72,8 +72,10 @@ class Rows:
         matrix of ``height`` rows and a column per point.
 
         ``points`` holds a row per term and one for the intercept."""
-        sent = self.context.broadcast(points)
         width = points.shape[1]
+        if not self.blocks.getNumPartitions():
+            return np.zeros((height, width))
+        sent = self.context.broadcast(points)
 
         def task_sum(blocks):
             at, total = sent.value, np.zeros((height, width))
