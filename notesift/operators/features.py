@@ -2,7 +2,7 @@
 
 Features exist in two forms that agree: a long table ``(key..., term,
 weight)``, which has no size limit and joins the vocabulary like any other
-table, and MLlib vectors for fitting (see ``model``).
+table, and numbered sparse vectors for fitting (see ``model``).
 
 Term frequencies are counted inside each row (sort the note's terms, then
 measure runs of equal terms), so counting needs no shuffle at all: a note's
