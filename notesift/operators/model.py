@@ -4,8 +4,9 @@ The classifier minimises ``0.5 * |w|^2 + C * sum(weight * logloss)`` with an
 unpenalised intercept (see ``linear_fits``).
 
 The vocabulary is a table that numbers its terms, and notes get their sparse
-vectors by joining it.  The driver holds the fitted coefficients only, a number
-per term; ``prune_vocabulary`` caps the terms of large corpora.
+vectors by joining it.  Most n-grams only ever occur together with a longer or
+shorter one; such terms share a number and are fitted as one.  The driver holds
+the fitted coefficients only, one for each number.
 """
 
 from __future__ import annotations
@@ -106,6 +107,30 @@ def number_terms(vocab: DataFrame) -> DataFrame:
     return grouped_row_number(vocab, [], ["term"], "term_id").withColumn("term_id", F.col("term_id").cast("int"))
 
 
+def group_terms(docs: DataFrame, vocab: DataFrame, terms_col: str = "terms") -> DataFrame:
+    """Adds ``term_id``, which terms share that occur in the same notes, equally
+    often in each, ``first_term`` of these and their number ``n_together``.
+
+    Such terms have equal weights in every note, so the minimum gives them equal
+    coefficients.  One column with ``sqrt(n_together)`` times their weight stands
+    for them all: lengths, penalty and margins stay the same, and each of the terms
+    has the column's coefficient divided by that root."""
+    lists = docs.filter(F.size(terms_col) > 0).withColumn("_digest", F.sha2(F.to_json(terms_col), 256))
+    lists = lists.select("_digest", terms_col).dropDuplicates(["_digest"])
+    where = term_counts(lists, ["_digest"], terms_col).groupBy("term").agg(
+        F.bit_xor(F.xxhash64("_digest", "tf")).alias("_a"), F.bit_xor(F.xxhash64("tf", "_digest")).alias("_b"))
+    groups = vocab.join(where, "term").groupBy("_a", "_b").agg(
+        F.array_sort(F.collect_list(F.struct("term", "doc_freq", "idf"))).alias("_terms"))
+    numbered = number_terms(groups.select(F.col("_terms")[0]["term"].alias("term"), "_terms"))
+    return numbered.select(F.col("term").alias("first_term"), "term_id", F.size("_terms").alias("n_together"), F.inline("_terms"))
+
+
+def columns_of(grouped: DataFrame) -> DataFrame:
+    """The vocabulary to ``vectorize`` with: a term for each group."""
+    weight = F.col("idf") * F.sqrt("n_together")
+    return grouped.filter("term = first_term").select("term", "term_id", weight.alias("idf"))
+
+
 def vectorize(df: DataFrame, vocab: DataFrame, terms_col: str = "terms") -> DataFrame:
     """Adds ``term_ids`` (ascending) and ``weights``: tf * idf over the numbered
     vocabulary, L2-normalised; both are empty for a note without its terms.

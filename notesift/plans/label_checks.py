@@ -39,7 +39,7 @@ def margins_from_others(labelled: DataFrame, C: float, k: int, caches: list[Data
     docs = cached(md.sized_for_fitting(docs.select("pt_id", "text", "label", "fold", "terms")))
     scored = []
     for fold in range(k):
-        vocab = cached(md.number_terms(fit_vocabulary(docs.filter(F.col("fold") != fold))))
+        vocab = cached(md.columns_of(md.group_terms(docs, fit_vocabulary(docs.filter(F.col("fold") != fold)))))
         vectors = cached(md.sized_for_fitting(md.vectorize(docs, vocab).drop("terms")))
         with lf.Rows(vectors) as rows:
             fitted = lf.fit_all(rows, [lf.Fit(C, left_out=fold)], vocab.count())[:, 0]

@@ -116,6 +116,21 @@ def test_search_ranks_candidates_like_single_fits(spark):
     assert np.append(search.best.coefficients, search.best.intercept) == pytest.approx(best, abs=1e-3)
 
 
+def test_terms_that_occur_together_are_fitted_as_one(spark):
+    """The coefficients equal those of a fit with a column for every term."""
+    prep = training.prepare(made_up_notes(spark), ngram_range=(1, 3))
+    n_terms = prep.vocab.count()
+    assert prep.n_terms < n_terms
+    fitted = md.fit_classifier(prep.train, prep.n_terms, 10.0)
+    got = {r.term: r.coef for r in training.coefficient_table(prep, fitted).collect()}
+    numbered = md.number_terms(prep.vocab.select("term", "idf")).persist()
+    rows = md.vectorize(prep.train.drop("term_ids", "weights"), numbered).select("term_ids", "weights", "label").collect()
+    x, y = dense(rows, n_terms)
+    expected = newton_fit(x, y, np.ones(len(y)), 10.0)
+    assert got == pytest.approx({r.term: expected[r.term_id] for r in numbered.collect()}, abs=1e-4)
+    assert fitted.intercept == pytest.approx(expected[-1], abs=1e-4)
+
+
 def test_fits_are_the_same_in_smaller_groups(spark, monkeypatch):
     prep = training.prepare(made_up_notes(spark), ngram_range=(1, 1))
     fits = [lf.Fit(C, (1.0, 2.0), f) for C in (0.1, 10.0) for f in (0, 1)]
