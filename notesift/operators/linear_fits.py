@@ -38,7 +38,7 @@ FOLD_TOLERANCE = 1e-4
 # Numbers in a matrix of points.  The optimiser keeps about 45 such matrices on
 # the driver; with more terms, fewer fits run side by side.
 MATRIX_SIZE = 1_000_000
-ROWS_PER_BLOCK = 16
+ROWS_PER_BLOCK = 128
 BFGS_PAIRS = 20
 
 
@@ -131,32 +131,48 @@ def losses_and_gradients(rows: Rows, fits: Sequence[Fit], points: np.ndarray) ->
     return values, gradients
 
 
-def descent_direction(gradient: np.ndarray, pairs: deque) -> np.ndarray:
-    """Minus the gradient times the inverse curvature that the last steps show."""
+def curvatures(rows: Rows, fits: Sequence[Fit], n_terms: int) -> np.ndarray:
+    """The greatest curvature of every fit's objective along each coefficient.
+
+    Frequent terms bend it thousands of times more than rare ones.  Steps in
+    proportion to it need a fraction of the passes."""
+    def add(total, margins, matrix, terms, labels, folds):
+        weights = row_weights(fits, labels, folds)
+        total[terms] += (matrix * matrix).T @ weights
+        total[n_terms] += weights.sum(0)
+
+    total = rows.summed(np.zeros((n_terms + 1, len(fits))), n_terms + 1, add) * np.array([fit.C / 4 for fit in fits])
+    total[:-1] += 1
+    return np.maximum(total, 1e-12)
+
+
+def descent_direction(gradient: np.ndarray, pairs: deque, curvature: np.ndarray) -> np.ndarray:
+    """Minus the gradient times the inverse curvature that the last steps show,
+    in proportion to ``curvature`` where they show none."""
     direction, shares = -gradient, []
     for step, change in reversed(pairs):
         share = step @ direction / (step @ change)
         direction = direction - share * change
         shares.append(share)
+    direction = direction / curvature
     if pairs:
         step, change = pairs[-1]
-        direction = direction * (step @ change / (change @ change))
+        direction = direction * (step @ change / (change @ (change / curvature)))
     for (step, change), share in zip(pairs, reversed(shares)):
         direction = direction + (share - change @ direction / (step @ change)) * step
     return direction
 
 
-def minimum(point: np.ndarray, tolerance: float) -> Generator:
+def minimum(point: np.ndarray, tolerance: float, curvature: np.ndarray) -> Generator:
     """Yields points, from the given one on, is sent ``(value, gradient)`` there,
     and returns the minimum."""
     pairs = deque(maxlen=BFGS_PAIRS)
     value, gradient = yield point
     for _ in range(MAX_STEPS):
-        norm = np.linalg.norm(gradient)
-        if norm <= tolerance:
+        if np.linalg.norm(gradient) <= tolerance:
             break
-        direction = descent_direction(gradient, pairs)
-        slope, length = gradient @ direction, 1.0 if pairs else min(1.0, 1.0 / norm)
+        direction = descent_direction(gradient, pairs, curvature)
+        slope, length = gradient @ direction, 1.0
         while True:
             step = length * direction
             new_value, new_gradient = yield point + step
@@ -184,7 +200,8 @@ def fit_all(rows: Rows, fits: Sequence[Fit], n_terms: int, tolerance: float = TO
         return np.hstack([fit_all(rows, fits[i:i + at_once], n_terms, tolerance, start)
                           for i in range(0, len(fits), at_once)])
     start = np.zeros(n_terms + 1) if start is None else start
-    searches = [minimum(start, tolerance * fit.C) for fit in fits]
+    curvature = curvatures(rows, fits, n_terms)
+    searches = [minimum(start, tolerance * fit.C, curvature[:, i].copy()) for i, fit in enumerate(fits)]
     points = {i: next(search) for i, search in enumerate(searches)}
     fitted = np.zeros((n_terms + 1, len(fits)))
     while points:
