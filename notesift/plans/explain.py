@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,9 +30,10 @@ def strongest_terms(classified: DataFrame, model: TermModel, n: int = 10) -> Dat
     (doc_id, cleaned text, margin) most, either way, ranked from 1.
 
     Each distinct text is explained once.  Notes without a vocabulary term give
-    no rows."""
+    no rows.  The notes are cached, as classifying them again for every use costs
+    more than all the rest."""
     notes = with_text_key(classified.select("doc_id", "text", "margin").where(F.length("text") > 0), "text")
-    notes = notes.dropDuplicates(["doc_id", TEXT_KEY])
+    notes = notes.dropDuplicates(["doc_id", TEXT_KEY]).persist(StorageLevel.MEMORY_AND_DISK)
     texts = notes.select(TEXT_KEY, "text").dropDuplicates([TEXT_KEY])
     strength = F.abs(F.round("contribution", DECIMALS))
     rank = F.row_number().over(Window.partitionBy(TEXT_KEY).orderBy(strength.desc(), "term"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from notesift.operators import dictionaries as dic
+from notesift.operators.cleaning import clean_for_scoring
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -100,3 +101,20 @@ def test_no_cartesian_product(spark, tables):
     df = spark.createDataFrame([(1, "radiaton")], "k int, text string")
     plan = dic.correct_spelling(df, lex, abbr, "text", ["k"], "c")._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_dictionary_steps_share_the_key_sentences(spark):
+    """Notes are read for their key sentences and for the result, not for every step."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    notes = spark.createDataFrame([(i, f"Treated with radiaton and RT for ca {'x' * i}.") for i in range(1, 21)], "id long, text string")
+    lexicon = spark.createDataFrame([("radiation", 9), ("treated", 5)], "word string, freq long")
+    abbreviations = spark.createDataFrame([("RT", "radiation therapy")], "abbreviation string, expansion string")
+    cleaned = clean_for_scoring(notes.mapInArrow(counted, notes.schema), lexicon=lexicon, abbreviations=abbreviations).collect()
+    assert all("radiation and radiation therapy" in r.clean_text for r in cleaned)
+    assert read.value <= 2 * len(cleaned)
