@@ -7,6 +7,10 @@ single pass over the cached rows returns every fit's loss and gradient.  Each
 fit then chooses its next point by limited-memory BFGS, and drops out of the
 matrix once it has converged.
 
+A pass costs more than the arithmetic in it, so steps follow the true curvature
+where it matters: among the most frequent terms, which occur together and carry
+most of every note's weight, and along each other coefficient by itself.
+
 A fit minimises ``0.5 * |w|^2 + C * sum(weight * logloss)`` with an intercept
 that is not penalised.  This is strongly convex in ``w``, so at a gradient of
 norm ``g`` the coefficients are within about ``g`` of the minimum.
@@ -40,14 +44,24 @@ FOLD_TOLERANCE = 1e-4
 MATRIX_SIZE = 1_000_000
 ROWS_PER_BLOCK = 128
 BFGS_PAIRS = 20
+# Numbers in the matrices of curvature between frequent terms, and the most
+# terms in one of them.
+CURVATURE_SIZE = 6_000_000
+MOST_FREQUENT = 2_000
+# Passes before curvature is first measured; again whenever they have doubled.
+FIRST_MEASURED = 4
 
 
 @dataclass(frozen=True)
 class Fit:
-    """One fit: regularisation, weight per class, and the fold it leaves out."""
+    """One fit: regularisation, weight per class, the fold it leaves out, and how
+    its classes are weighted.
+
+    Fits that differ in the fold alone bend alike, and share measured curvature."""
     C: float
     weights: tuple[float, float] = (1.0, 1.0)
     left_out: int | None = None
+    weighting: str = "none"
 
 
 class Rows:
@@ -67,18 +81,18 @@ class Rows:
     def __exit__(self, *error):
         self.blocks.unpersist()
 
-    def summed(self, points: np.ndarray, height: int, add: Callable) -> np.ndarray:
-        """The sum over all rows of what ``add(total, margins, *block)`` adds to a
-        matrix of ``height`` rows and a column per point.
+    def summed(self, points: np.ndarray, shape: tuple[int, ...], add: Callable) -> np.ndarray:
+        """The sum over all rows of what ``add(total, margins, *block)`` adds to an
+        array of ``shape``.
 
-        ``points`` holds a row per term and one for the intercept."""
-        width = points.shape[1]
+        ``points`` holds a row per term and one for the intercept, and a column per
+        fit."""
         if not self.blocks.getNumPartitions():
-            return np.zeros((height, width))
+            return np.zeros(shape)
         sent = self.context.broadcast(points)
 
         def task_sum(blocks):
-            at, total = sent.value, np.zeros((height, width))
+            at, total = sent.value, np.zeros(shape)
             for places, weights, terms, labels, folds in blocks:
                 matrix = np.zeros((len(labels), len(terms)))
                 matrix[places] = weights
@@ -124,46 +138,113 @@ def losses_and_gradients(rows: Rows, fits: Sequence[Fit], points: np.ndarray) ->
         total[n_terms] += residuals.sum(0)
         total[n_terms + 1] += (weights * (np.logaddexp(0.0, margins) - y * margins)).sum(0)
 
-    total = rows.summed(points, n_terms + 2, add) * np.array([fit.C for fit in fits])
+    total = rows.summed(points, (n_terms + 2, len(fits)), add) * np.array([fit.C for fit in fits])
     values = total[-1] + 0.5 * (points[:-1] ** 2).sum(0)
     gradients = total[:-1]
     gradients[:-1] += points[:-1]
     return values, gradients
 
 
-def curvatures(rows: Rows, fits: Sequence[Fit], n_terms: int) -> np.ndarray:
-    """The greatest curvature of every fit's objective along each coefficient.
+def bends(fits: Sequence[Fit], margins: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> np.ndarray:
+    """Second derivative of each row's loss (down) by its margin in each fit (across)."""
+    return row_weights(fits, labels, folds) * 0.25 * (1.0 - np.tanh(0.5 * margins) ** 2)
+
+
+def curvatures(rows: Rows, fits: Sequence[Fit], points: np.ndarray) -> np.ndarray:
+    """The curvature of every fit's objective along each coefficient at its point.
+
+    Frequent terms bend it thousands of times more than rare ones."""
+    n_terms = len(points) - 1
 
-    Frequent terms bend it thousands of times more than rare ones.  Steps in
-    proportion to it need a fraction of the passes."""
     def add(total, margins, matrix, terms, labels, folds):
-        weights = row_weights(fits, labels, folds)
-        total[terms] += (matrix * matrix).T @ weights
-        total[n_terms] += weights.sum(0)
+        bend = bends(fits, margins, labels, folds)
+        total[terms] += (matrix * matrix).T @ bend
+        total[n_terms] += bend.sum(0)
 
-    total = rows.summed(np.zeros((n_terms + 1, len(fits))), n_terms + 1, add) * np.array([fit.C / 4 for fit in fits])
+    total = rows.summed(points, points.shape, add) * np.array([fit.C for fit in fits])
     total[:-1] += 1
     return np.maximum(total, 1e-12)
 
 
-def descent_direction(gradient: np.ndarray, pairs: deque, curvature: np.ndarray) -> np.ndarray:
+def curvatures_between(rows: Rows, groups: Sequence[Sequence[Fit]], points: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """For each group of fits the mean matrix of second derivatives by the
+    coefficients of ``frequent`` terms and, last, the intercept.
+
+    ``points`` holds the groups' fits one after the other."""
+    n, fits = len(frequent), [fit for group in groups for fit in group]
+    starts = np.cumsum([0] + [len(group) for group in groups[:-1]])
+    sizes = np.array([len(group) for group in groups])
+    place = np.full(len(points) - 1, -1)
+    place[frequent] = np.arange(n)
+
+    def add(total, margins, matrix, terms, labels, folds):
+        bend = np.add.reduceat(bends(fits, margins, labels, folds), starts, axis=1) / sizes
+        used = place[terms] >= 0
+        part = np.column_stack([matrix[:, used], np.ones(len(labels))])
+        at = np.append(place[terms[used]], n)
+        for i in range(len(sizes)):
+            total[i][np.ix_(at, at)] += part.T @ (bend[:, i, None] * part)
+
+    total = rows.summed(points, (len(groups), n + 1, n + 1), add)
+    total *= np.array([group[0].C for group in groups])[:, None, None]
+    total[:, np.arange(n), np.arange(n)] += 1
+    total[:, n, n] += 1e-12
+    return total
+
+
+class Curvature:
+    """What is known of one fit's curvature; dividing by it turns a gradient into a step."""
+
+    def __init__(self, along: np.ndarray):
+        self.along, self.places, self.inverse = along, None, None
+
+    def measured(self, along: np.ndarray, places: np.ndarray, inverse: np.ndarray) -> None:
+        self.along, self.places, self.inverse = along, places, inverse
+
+    def divide(self, vector: np.ndarray) -> np.ndarray:
+        result = vector / self.along
+        if self.places is not None:
+            result[self.places] = np.einsum("ij,j", self.inverse, vector[self.places])
+        return result
+
+
+def measure(rows: Rows, fits: Sequence[Fit], points: np.ndarray, known: Sequence[Curvature]) -> None:
+    """Measure the curvature of every fit at its point."""
+    grouped: dict[tuple[float, str], list[int]] = {}
+    for i, fit in enumerate(fits):
+        grouped.setdefault((fit.C, fit.weighting), []).append(i)
+    members = list(grouped.values())
+    along = curvatures(rows, fits, points)
+    n = min(len(points) - 1, MOST_FREQUENT, int((CURVATURE_SIZE / len(members)) ** 0.5))
+    frequent = np.sort(np.argsort(-along[:-1].mean(1), kind="stable")[:n])
+    between = curvatures_between(rows, [[fits[i] for i in group] for group in members],
+                                 points[:, [i for group in members for i in group]], frequent)
+    places = np.append(frequent, len(points) - 1)
+    # One task inverts each group's matrix.
+    inverses = rows.context.parallelize(between, len(members)).map(np.linalg.inv).collect()
+    for group, inverse in zip(members, inverses):
+        for i in group:
+            known[i].measured(along[:, i].copy(), places, inverse)
+
+
+def descent_direction(gradient: np.ndarray, pairs: deque, curvature: Curvature) -> np.ndarray:
     """Minus the gradient times the inverse curvature that the last steps show,
-    in proportion to ``curvature`` where they show none."""
+    and that of ``curvature`` where they show none."""
     direction, shares = -gradient, []
     for step, change in reversed(pairs):
         share = step @ direction / (step @ change)
         direction = direction - share * change
         shares.append(share)
-    direction = direction / curvature
+    direction = curvature.divide(direction)
     if pairs:
         step, change = pairs[-1]
-        direction = direction * (step @ change / (change @ (change / curvature)))
+        direction = direction * (step @ change / (change @ curvature.divide(change)))
     for (step, change), share in zip(pairs, reversed(shares)):
         direction = direction + (share - change @ direction / (step @ change)) * step
     return direction
 
 
-def minimum(point: np.ndarray, tolerance: float, curvature: np.ndarray) -> Generator:
+def minimum(point: np.ndarray, tolerance: float, curvature: Curvature) -> Generator:
     """Yields points, from the given one on, is sent ``(value, gradient)`` there,
     and returns the minimum."""
     pairs = deque(maxlen=BFGS_PAIRS)
@@ -200,14 +281,20 @@ def fit_all(rows: Rows, fits: Sequence[Fit], n_terms: int, tolerance: float = TO
         return np.hstack([fit_all(rows, fits[i:i + at_once], n_terms, tolerance, start)
                           for i in range(0, len(fits), at_once)])
     start = np.zeros(n_terms + 1) if start is None else start
-    curvature = curvatures(rows, fits, n_terms)
-    searches = [minimum(start, tolerance * fit.C, curvature[:, i].copy()) for i, fit in enumerate(fits)]
+    along = curvatures(rows, fits, np.zeros((n_terms + 1, len(fits))))
+    known = [Curvature(along[:, i].copy()) for i in range(len(fits))]
+    searches = [minimum(start, tolerance * fit.C, curvature) for fit, curvature in zip(fits, known)]
     points = {i: next(search) for i, search in enumerate(searches)}
     fitted = np.zeros((n_terms + 1, len(fits)))
+    passes, measured_at = 0, FIRST_MEASURED
     while points:
         active = list(points)
-        values, gradients = losses_and_gradients(rows, [fits[i] for i in active],
-                                                 np.column_stack([points[i] for i in active]))
+        at, searched = np.column_stack([points[i] for i in active]), [fits[i] for i in active]
+        if passes == measured_at:
+            measure(rows, searched, at, [known[i] for i in active])
+            measured_at *= 2
+        values, gradients = losses_and_gradients(rows, searched, at)
+        passes += 1
         for column, i in enumerate(active):
             try:
                 points[i] = searches[i].send((values[column], gradients[:, column].copy()))
@@ -227,7 +314,7 @@ def left_out_accuracy(rows: Rows, fits: Sequence[Fit], fitted: np.ndarray) -> np
         total[0] += (tested & ((margins > 0) == (labels[:, None] == 1))).sum(0)
         total[1] += tested.sum(0)
 
-    right, tested = rows.summed(fitted, 2, add)
+    right, tested = rows.summed(fitted, (2, len(fits)), add)
     return np.divide(right, tested, out=np.full(len(fits), np.nan), where=tested > 0)
 
 

@@ -96,7 +96,7 @@ def grid_search_prepared(prep: Prepared, Cs=md.GRID_C, weights=md.GRID_WEIGHTS,
     fits = []
     for C, weight, fold in tasks:
         rest = {c: totals[c] - per_fold[fold].get(c, 0) for c in (0, 1)}
-        fits.append(lf.Fit(C, md.weights_from_counts(rest, weight), fold))
+        fits.append(lf.Fit(C, md.weights_from_counts(rest, weight), fold, weight))
     with lf.Rows(train) as rows:
         fitted = lf.fit_all(rows, fits, prep.n_terms, lf.FOLD_TOLERANCE)
         shares = lf.left_out_accuracy(rows, fits, fitted)

@@ -141,6 +141,22 @@ def test_fits_are_the_same_in_smaller_groups(spark, monkeypatch):
     assert apart == pytest.approx(together, abs=1e-6)
 
 
+def test_frequent_terms_that_occur_together_cost_few_passes(spark, monkeypatch):
+    """A fit follows the curvature between such terms, and ends at the minimum."""
+    random = np.random.default_rng(3)
+    x = random.random((300, 1)) + 0.05 * random.random((300, 40)) * np.logspace(0, 1, 40)
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    y = (x[:, 3] + 0.02 * random.standard_normal(300) > np.median(x[:, 3])).astype(int)
+    train = spark.createDataFrame([(list(range(40)), row.tolist(), int(label), 0) for row, label in zip(x, y)],
+                                  "term_ids array<int>, weights array<double>, label int, fold int")
+    passes, evaluate = [], lf.losses_and_gradients
+    monkeypatch.setattr(lf, "losses_and_gradients", lambda *args: passes.append(1) or evaluate(*args))
+    with lf.Rows(train.coalesce(2)) as rows:
+        fitted = lf.fit_all(rows, [lf.Fit(1000.0)], 40)[:, 0]
+    assert fitted == pytest.approx(newton_fit(x, y, np.ones(300), 1000.0), abs=2e-3)
+    assert len(passes) <= 30
+
+
 def test_model_reload_changes_nothing(spark, small, out_dir):
     model = deployed_model(spark.read.parquet(f"{small}/model_terms.parquet"), 2)
     labelled = spark.read.parquet(f"{small}/labelled_notes.parquet")
