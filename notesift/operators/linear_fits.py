@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 MAX_STEPS = 1000
 # Gradient norms at which a fit ends, per unit of C: the smaller C, the smaller
 # all margins.  Fold fits only rank candidates by accuracy.
-TOLERANCE = 1e-6
+TOLERANCE = 1e-7
 FOLD_TOLERANCE = 1e-4
 # Numbers in a matrix of points.  The optimiser keeps about 45 such matrices on
 # the driver; with more terms, fewer fits run side by side.
