@@ -125,3 +125,28 @@ def test_newest_batch_per_folder_end_to_end(spark, small, out_dir):
     undated = spark.createDataFrame([("c/newdocs_2024_1_1.csv", body)], "file_path string, body string")
     with pytest.raises(ValueError):
         batches.latest_batches(undated)
+
+
+def test_more_folders_take_no_more_jobs(spark, out_dir):
+    from notesift.plans import batches
+    context = spark.sparkContext
+
+    def jobs(n_folders):
+        # Made-up notes: folder i has i records, so the first one is empty.
+        records = "".join(f"\n1,{i},2024-01-01 10:00:00+00:00,,radiation therapy given" for i in range(n_folders))
+        lines = records.splitlines(keepends=True)
+        files = spark.createDataFrame([(f"f {i}/new/newdocs_2024_01_0{1 + i % 2}.csv", H + "".join(lines[:i + 1 if i else 1]))
+                                       for i in range(n_folders)], "file_path string, body string")
+        root, group = f"{out_dir}/{n_folders}", f"folders-{n_folders}"
+        context.setJobGroup(group, group)
+        try:
+            rows, chosen = batches.latest_batches(files)
+            batches.clean_batches(rows, chosen, None, None, root)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        for i in range(n_folders):
+            day = bt.read_day(spark, f"{root}/processed/f {i}/new", f"2024-01-0{1 + i % 2}", batches.PROCESSED_SCHEMA)
+            assert [r.doc_id for r in day.orderBy("doc_id").collect()] == list(range(i))
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(8) <= jobs(2) + 2
