@@ -40,6 +40,17 @@ def test_rerun_replaces_day_and_empty_day_exists(spark, out_dir):
     assert days == ["2024-01-09", "2024-01-10", "2024-03-01"]
 
 
+def test_equal_rows_keep_the_version_and_changed_rows_replace_it(spark, out_dir):
+    schema = "a string, b string"
+    first, other = (spark.createDataFrame([row, row], schema) for row in (("x", None), (None, "x")))
+    paths = []
+    for df in (first, first.repartition(2), other, first):
+        assert bt.write_batch(df, out_dir, "2024-01-10", fmt="parquet") == 2
+        paths.append(bt.current_versions(spark, out_dir)["2024-01-10"])
+        assert bt.read_day(spark, out_dir, "2024-01-10", df.schema, "parquet").collect() == df.collect()
+    assert paths[0] == paths[1] and len(set(paths)) == 3
+
+
 def test_staging_overwrite_with_empty_result(spark, out_dir):
     df = spark.createDataFrame(TRICKY, STAGING_SCHEMA)
     assert bt.overwrite_staging(df, out_dir + "/s") == 5
