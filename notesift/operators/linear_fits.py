@@ -16,12 +16,13 @@ that is not penalised.  This is strongly convex in ``w``, so at a gradient of
 norm ``g`` the coefficients are within about ``g`` of the minimum.
 
 Tasks hold a few rows as a dense block at a time and add up one gradient each.
-The executors combine these before they reach the driver, where the coefficients
-live: one number per term and fit.
+The executors combine these into one before it reaches the driver, where the
+coefficients live: one number per term and fit.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections import deque
 from collections.abc import Callable, Generator, Iterator, Sequence
@@ -43,6 +44,8 @@ FOLD_TOLERANCE = 1e-4
 # the driver; with more terms, fewer fits run side by side.
 MATRIX_SIZE = 1_000_000
 ROWS_PER_BLOCK = 128
+# Least numbers in a piece of a sum that a task of its own adds up.
+PIECE_SIZE = 100_000
 BFGS_PAIRS = 20
 # Numbers in the matrices of curvature between frequent terms, and the most
 # terms in one of them.
@@ -81,15 +84,19 @@ class Rows:
     def __exit__(self, *error):
         self.blocks.unpersist()
 
-    def summed(self, points: np.ndarray, shape: tuple[int, ...], add: Callable) -> np.ndarray:
+    def summed(self, points: np.ndarray, shape: tuple[int, ...], add: Callable,
+               finish: Callable | None = None) -> np.ndarray:
         """The sum over all rows of what ``add(total, margins, *block)`` adds to an
         array of ``shape``.
 
         ``points`` holds a row per term and one for the intercept, and a column per
-        fit."""
+        fit.  Tasks add up one piece of the array each, so that the driver gets a
+        single copy however many tasks there are.  With ``finish`` each entry along
+        the first axis is a piece, and ``finish(i, entry)`` takes its place."""
         if not self.blocks.getNumPartitions():
             return np.zeros(shape)
         sent = self.context.broadcast(points)
+        n_pieces = shape[0] if finish else min(shape[0], self.blocks.getNumPartitions(), 1 + math.prod(shape) // PIECE_SIZE)
 
         def task_sum(blocks):
             at, total = sent.value, np.zeros(shape)
@@ -97,11 +104,14 @@ class Rows:
                 matrix = np.zeros((len(labels), len(terms)))
                 matrix[places] = weights
                 add(total, matrix @ at[terms] + at[-1], matrix, terms, labels, folds)
-            yield total
+            yield from enumerate(np.array_split(total, n_pieces))
 
-        total = self.blocks.mapPartitions(task_sum).treeReduce(np.add)
+        pieces = self.blocks.mapPartitions(task_sum).reduceByKey(np.add, n_pieces)
+        if finish:
+            pieces = pieces.map(lambda piece: (piece[0], finish(piece[0], piece[1][0])[None]))
+        found = dict(pieces.collect())
         sent.destroy()
-        return total
+        return np.concatenate([found[i] for i in range(n_pieces)])
 
 
 def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,9 +176,9 @@ def curvatures(rows: Rows, fits: Sequence[Fit], points: np.ndarray) -> np.ndarra
     return np.maximum(total, 1e-12)
 
 
-def curvatures_between(rows: Rows, groups: Sequence[Sequence[Fit]], points: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """For each group of fits the mean matrix of second derivatives by the
-    coefficients of ``frequent`` terms and, last, the intercept.
+def inverse_curvatures(rows: Rows, groups: Sequence[Sequence[Fit]], points: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """For each group of fits the inverse of the mean matrix of second derivatives
+    by the coefficients of ``frequent`` terms and, last, the intercept.
 
     ``points`` holds the groups' fits one after the other."""
     n, fits = len(frequent), [fit for group in groups for fit in group]
@@ -185,11 +195,12 @@ def curvatures_between(rows: Rows, groups: Sequence[Sequence[Fit]], points: np.n
         for i in range(len(sizes)):
             total[i][np.ix_(at, at)] += part.T @ (bend[:, i, None] * part)
 
-    total = rows.summed(points, (len(groups), n + 1, n + 1), add)
-    total *= np.array([group[0].C for group in groups])[:, None, None]
-    total[:, np.arange(n), np.arange(n)] += 1
-    total[:, n, n] += 1e-12
-    return total
+    scale = [group[0].C for group in groups]
+
+    def inverse(i, total):
+        return np.linalg.inv(total * scale[i] + np.diag(np.append(np.ones(n), 1e-12)))
+
+    return rows.summed(points, (len(groups), n + 1, n + 1), add, inverse)
 
 
 class Curvature:
@@ -217,11 +228,9 @@ def measure(rows: Rows, fits: Sequence[Fit], points: np.ndarray, known: Sequence
     along = curvatures(rows, fits, points)
     n = min(len(points) - 1, MOST_FREQUENT, int((CURVATURE_SIZE / len(members)) ** 0.5))
     frequent = np.sort(np.argsort(-along[:-1].mean(1), kind="stable")[:n])
-    between = curvatures_between(rows, [[fits[i] for i in group] for group in members],
-                                 points[:, [i for group in members for i in group]], frequent)
+    inverses = inverse_curvatures(rows, [[fits[i] for i in group] for group in members],
+                                  points[:, [i for group in members for i in group]], frequent)
     places = np.append(frequent, len(points) - 1)
-    # One task inverts each group's matrix.
-    inverses = rows.context.parallelize(between, len(members)).map(np.linalg.inv).collect()
     for group, inverse in zip(members, inverses):
         for i in group:
             known[i].measured(along[:, i].copy(), places, inverse)

@@ -4,6 +4,7 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from newton import newton_fit
@@ -178,3 +179,22 @@ def test_daily_scoring_with_the_trained_model(spark, small, out_dir):
     want = daily.classify_daily(spark, small, "2024-01-10", out_dir=out_dir + "/d", model=model, preset="scoring")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert set(model.keywords) >= {"cancer", "tumor"}
+
+
+def test_driver_gets_a_single_copy_of_a_sum(spark, monkeypatch):
+    notes = spark.createDataFrame([([i % 7], [1.0], i % 2, 0) for i in range(160)],
+                                  "term_ids array<int>, weights array<double>, label int, fold int").repartition(16)
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        found = collect(rdd)
+        sizes.extend(part.size for entry in found for part in entry if isinstance(part, np.ndarray))
+        return found
+
+    with lf.Rows(notes) as rows:
+        monkeypatch.setattr(RDD, "collect", measured)
+        _, gradients = lf.losses_and_gradients(rows, [lf.Fit(1.0)], np.zeros((8, 1)))
+    assert sum(sizes) == 9
+    labels = np.arange(160) % 2
+    expected = [(0.5 - labels[np.arange(160) % 7 == term]).sum() for term in range(7)] + [0.0]
+    assert np.allclose(gradients[:, 0], expected)
