@@ -158,6 +158,26 @@ def test_frequent_terms_that_occur_together_cost_few_passes(spark, monkeypatch):
     assert len(passes) <= 30
 
 
+def test_terms_of_a_single_note_are_solved_apart(spark, monkeypatch):
+    """The search is left with the terms that notes share, and ends at the same minimum."""
+    random = np.random.default_rng(5)
+    x = np.hstack([random.random((60, 4)), np.diag(random.random(60)), np.zeros((60, 30))])
+    x[np.arange(30), 64 + np.arange(30)] = 0.5  # a second term of their own for half of the notes
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    x = np.vstack([x, x[:20], x[:20]])  # copies, some with another label or in another fold
+    y, fold = random.integers(0, 2, 100), random.integers(0, 2, 100)
+    notes = spark.createDataFrame([(np.flatnonzero(row).tolist(), row[row > 0].tolist(), int(label), int(f))
+                                   for row, label, f in zip(x, y, fold)],
+                                  "term_ids array<int>, weights array<double>, label int, fold int").repartition(3)
+    searched, evaluate = set(), lf.losses_and_gradients
+    monkeypatch.setattr(lf, "losses_and_gradients", lambda *args: searched.add(len(args[2])) or evaluate(*args))
+    with lf.Rows(notes) as rows:
+        fitted = lf.fit_all(rows, [lf.Fit(50.0, (1.0, 2.0)), lf.Fit(2.0, left_out=1)], 94)
+    assert searched == {4 + 1}
+    assert fitted[:, 0] == pytest.approx(newton_fit(x, y, np.where(y == 1, 2.0, 1.0), 50.0), abs=1e-4)
+    assert fitted[:, 1] == pytest.approx(newton_fit(x, y, (fold != 1).astype(float), 2.0), abs=1e-5)
+
+
 def test_model_reload_changes_nothing(spark, small, out_dir):
     model = deployed_model(spark.read.parquet(f"{small}/model_terms.parquet"), 2)
     labelled = spark.read.parquet(f"{small}/labelled_notes.parquet")
