@@ -8,6 +8,7 @@ other folds only.  Copies of a note share a fold.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -23,6 +24,7 @@ from .training import labelled_terms
 
 DEFAULT_C = 10.0
 SUSPECT_ABOVE = 0.5
+FOLDS_AT_ONCE = 5
 
 
 def margins_from_others(labelled: DataFrame, C: float, k: int, caches: list[DataFrame]) -> DataFrame:
@@ -37,13 +39,17 @@ def margins_from_others(labelled: DataFrame, C: float, k: int, caches: list[Data
 
     docs = labelled_terms(md.with_split_hash(labelled)).withColumn("fold", (F.col("h") % k).cast("int"))
     docs = cached(md.sized_for_fitting(docs.select("pt_id", "text", "label", "fold", "terms")))
-    scored = []
-    for fold in range(k):
+
+    def judged(fold: int) -> DataFrame:
         vocab = cached(md.columns_of(md.group_terms(docs, fit_vocabulary(docs.filter(F.col("fold") != fold)))))
         vectors = cached(md.sized_for_fitting(md.vectorize(docs, vocab).drop("terms")))
         with lf.Rows(vectors) as rows:
             fitted = lf.fit_all(rows, [lf.Fit(C, left_out=fold)], vocab.count())[:, 0]
-        scored.append(lf.with_margin(vectors.filter(F.col("fold") == fold), fitted[:-1], float(fitted[-1])))
+        return lf.with_margin(vectors.filter(F.col("fold") == fold), fitted[:-1], float(fitted[-1]))
+
+    # The steps of one fit leave most cores waiting, so the folds are judged side by side.
+    with ThreadPoolExecutor(FOLDS_AT_ONCE) as pool:
+        scored = list(pool.map(judged, range(k)))
     return reduce(DataFrame.unionByName, scored).select("pt_id", "text", "label", "margin")
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import threading
 from collections import Counter
 
 import numpy as np
@@ -60,3 +61,11 @@ def test_one_note_and_none(spark, out_dir):
         spark.createDataFrame(rows, SCHEMA).write.parquet(f"{out_dir}/{name}/labelled_notes.parquet")
         got = label_checks.suspect_labels(spark, f"{out_dir}/{name}", out_dir=f"{out_dir}/job-{name}").collect()
         assert [(r.n_rows, r.doubt) for r in got] == [(1, 0.5)] * len(rows)
+
+
+def test_folds_are_judged_side_by_side(spark, monkeypatch):
+    """Each fit waits here until another one has started."""
+    notes = spark.createDataFrame([(i, f"cancer treated {i % 3}.", i % 2) for i in range(20)], SCHEMA)
+    both, fit = threading.Barrier(2, timeout=60), label_checks.lf.fit_all
+    monkeypatch.setattr(label_checks.lf, "fit_all", lambda *args: both.wait() >= 0 and fit(*args))
+    assert label_checks.margins_from_others(notes, 1.0, 2, []).count() == 20
