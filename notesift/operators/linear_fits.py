@@ -1,8 +1,8 @@
 """Many logistic regressions fitted side by side, one Spark job per step.
 
 A search fits the same rows again and again, with other regularisation,
-other class weights or another fold left out.  Here all these fits share their
-passes: the points they want evaluated form one matrix, a column per fit, and a
+other class weights or another fold left out.  Here the fits with equal C share
+their passes: the points they want evaluated form one matrix, a column per fit, and a
 single pass over the cached rows returns every fit's loss and gradient.  Each
 fit then chooses its next point by limited-memory BFGS, and drops out of the
 matrix once it has converged.
@@ -406,7 +406,7 @@ def fit_all(rows: Rows, fits: Sequence[Fit], n_terms: int, tolerance: float = TO
 
 
 def fit_together(rows: Rows, fits: Sequence[Fit], tolerance: float, start: np.ndarray) -> np.ndarray:
-    """The minimum of each fit, searched in passes that all of them share."""
+    """The minimum of each of ``fits``, searched in passes that all of them share."""
     along = curvatures(rows, fits, np.zeros((len(start), len(fits))))
     known = [Curvature(along[:, i].copy()) for i in range(len(fits))]
     searches = [minimum(start, tolerance * fit.C, curvature) for fit, curvature in zip(fits, known)]

@@ -2,8 +2,8 @@
 n-gram features, split, tune C and class weighting by stratified five-fold
 cross-validation, refit, evaluate on the hold-out and save the model.
 
-Features are computed once and persisted; the 12 x 5 fold fits then share every
-pass over the cached vectors.
+Features are computed once and persisted; of the 12 x 5 fold fits, those with
+equal C then share every pass over the cached vectors.
 """
 
 from __future__ import annotations
